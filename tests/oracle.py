@@ -24,12 +24,12 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -51,7 +51,21 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_key(x)) for x in r))
+
+
+def _sort_key(x):
+    if isinstance(x, float):
+        return f"{x:.4f}"
+    return str(x)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, tables_dir: str, sql: str) -> None:
@@ -60,5 +74,5 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got), rows(want)
     assert len(g) == len(w), (len(g), len(w))
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    bad = [(a, b) for a, b in zip(g, w) if len(a) != len(b) or not all(_same(x, y) for x, y in zip(a, b))]
     assert not bad, bad[:5]
