@@ -42,6 +42,10 @@ def _norm(v):
             return ts.isoformat()
         except (ValueError, TypeError):
             return v.isoformat()
+    if hasattr(v, "toArray"):
+        v = v.toArray()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "shape") and v.shape != ()):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
@@ -61,6 +65,8 @@ def _sort_key(x):
 
 
 def _same(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
         return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
