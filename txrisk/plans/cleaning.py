@@ -22,6 +22,8 @@ DEDUPLICATE_PAYMENTS_SQL = PAYMENTS_ONCE_SQL + """
 SELECT * FROM p
 """
 
+STREAM_DEDUPLICATE_PAYMENTS_SQL = DEDUPLICATE_PAYMENTS_SQL
+
 FILL_MISSING_CATEGORIES_SQL = PAYMENTS_ONCE_SQL + """
 SELECT transaction_id, "timestamp", transaction_amount, user_id,
        CASE WHEN length(trim(merchant_id)) > 0 THEN merchant_id ELSE 'missing' END AS merchant_id,

@@ -194,6 +194,19 @@ SELECT model_version, day, CAST(volume AS BIGINT) AS volume, CAST(alerts AS BIGI
 FROM m
 """
 
+STREAM_MONITOR_ALERTS_SQL = """
+WITH rs AS (SELECT DISTINCT transaction_id, model_version, scored_at, decision FROM risk_scores),
+w AS (
+  SELECT model_version, timezone('UTC', date_trunc('hour', timezone('UTC', scored_at))) AS window_start,
+         decision
+  FROM rs
+)
+SELECT model_version, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count(*) AS volume, count(*) FILTER (WHERE decision IN ('review', 'decline')) AS alerts,
+       count(*) FILTER (WHERE decision = 'error') AS errors,
+       count(*) FILTER (WHERE decision IN ('review', 'decline')) / count(*) AS alert_rate
+FROM w GROUP BY 1, 2
+"""
 
 def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TP, FP, precision, recall and FPR at every distinct score of each model version."""
