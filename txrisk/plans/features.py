@@ -306,3 +306,19 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | No
     files.write_by_date(feats, path, date_col="event_date")
     stored = spark.read.parquet(path)
     return stored.select(*FEATURE_COLUMNS)
+
+
+def expression_features(
+    spark: SparkSession, tables_dir: str, expressions: dict[str, str] | None = None
+) -> DataFrame:
+    """Applies SQL feature expressions as a saved-and-reloaded pipeline stage."""
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from txrisk.operators.expressions import DEFAULT_EXPRESSIONS, expression_stage
+
+    exprs = expressions or DEFAULT_EXPRESSIONS
+    p = payments_once(spark, tables_dir)
+    path = f"{run_dir(spark, 'expression_stage')}/stage"
+    Pipeline(stages=[expression_stage(exprs)]).fit(p).write().overwrite().save(path)
+    reloaded = PipelineModel.load(path)
+    return reloaded.transform(p).select("transaction_id", *exprs)
