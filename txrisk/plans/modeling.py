@@ -142,12 +142,6 @@ def _grid_points(grid: dict) -> list[TreeParams]:
     ]
 
 
-def _fit_and_measure(train: DataFrame, held_out: DataFrame, params: TreeParams) -> float:
-    fitted, _ = model.fit_fraud_pipeline(train, params)
-    scored = model.score(fitted, held_out).select("is_fraud", "fraud_probability")
-    return model.auprc(scored)
-
-
 def _search_result(spark: SparkSession, scores: list[tuple[TreeParams, float]], metric: str) -> DataFrame:
     best = sorted(scores, key=lambda ps: (-ps[1], ps[0].max_depth, ps[0].step_size, ps[0].num_trees))[0][0]
     rows = [(p.max_depth, p.step_size, p.num_trees, float(v), p == best) for p, v in scores]
@@ -155,36 +149,43 @@ def _search_result(spark: SparkSession, scores: list[tuple[TreeParams, float]],
     return spark.createDataFrame(rows, schema)
 
 
+def _evaluate_points(folds: list[model.PreparedFold], points: list[TreeParams], parallelism: int):
+    jobs = [(p, f) for p in points for f in folds]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        values = list(pool.map(lambda job: job[1].auprc(job[0]), jobs))
+    per_point: dict[TreeParams, list[float]] = {}
+    for (p, _), v in zip(jobs, values):
+        per_point.setdefault(p, []).append(v)
+    return [(p, sum(v) / len(v)) for p, v in per_point.items()]
+
+
 def cross_validate(
     spark: SparkSession,
     train: DataFrame,
     points: list[TreeParams],
     folds: int = 3,
     seed: int = SPLIT_SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[tuple[TreeParams, float]]:
     """Mean held-out AUPRC per point over stratified folds. Preprocessing and class weight
-    are refitted on each fold's training part; fits run ``parallelism`` at a time."""
+    are fitted on each fold's training part (once per fold, shared by all points); tree
+    fits run ``parallelism`` at a time."""
     with_folds = stratified_folds(train, "is_fraud", "transaction_id", folds, seed).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    prepared: list[model.PreparedFold] = []
     try:
-        jobs = [(p, k) for p in points for k in range(folds)]
-
-        def run(job):
-            p, k = job
-            return _fit_and_measure(
-                with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k), p
+        for k in range(folds):
+            prepared.append(
+                model.PreparedFold(
+                    with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)
+                )
             )
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(run, jobs))
+        return _evaluate_points(prepared, points, parallelism)
     finally:
+        for f in prepared:
+            f.release()
         with_folds.unpersist()
-    per_point: dict[TreeParams, list[float]] = {}
-    for (p, _), v in zip(jobs, results):
-        per_point.setdefault(p, []).append(v)
-    return [(p, sum(v) / len(v)) for p, v in per_point.items()]
 
 
 def _refit_best(spark: SparkSession, train: DataFrame, scores, name: str) -> None:
@@ -212,15 +213,14 @@ def holdout_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = stratified_split(data, "is_fraud", "transaction_id", 0.25, SPLIT_SEED).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    fold = None
     try:
-        fit_part = split.where(F.col("split") == "train")
-        validation = split.where(F.col("split") == "test")
-        points = _grid_points(GRID)
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            values = list(pool.map(lambda p: _fit_and_measure(fit_part, validation, p), points))
-        scores = list(zip(points, values))
+        fold = model.PreparedFold(split.where(F.col("split") == "train"), split.where(F.col("split") == "test"))
+        scores = _evaluate_points([fold], _grid_points(GRID), 8)
         _refit_best(spark, split, scores, "holdout_model")
     finally:
+        if fold is not None:
+            fold.release()
         split.unpersist()
     return _search_result(spark, scores, "validation_auprc")
 
