@@ -132,14 +132,15 @@ def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _velocity(p: DataFrame, key: str, prefix: str) -> DataFrame:
     totals = history.trailing_window_totals(p, key, {"1h": HOUR, "24h": DAY})
-    renamed = totals.select(
+    return totals.select(
         "transaction_id",
+        key,
+        "timestamp",
         F.col("count_1h").alias(f"{prefix}_count_1h"),
         F.col("sum_1h").alias(f"{prefix}_sum_1h"),
         F.col("count_24h").alias(f"{prefix}_count_24h"),
         F.col("sum_24h").alias(f"{prefix}_sum_24h"),
     )
-    return p.select("transaction_id", key, "timestamp").join(renamed, "transaction_id", "left")
 
 
 def user_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
