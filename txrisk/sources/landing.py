@@ -101,13 +101,21 @@ def typed(valid: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantine). Valid rows are one per transaction_id, taken from its
     smallest line_id; the quarantine holds every other non-header line that failed, with
-    line_id, source_file, the raw line and the reason."""
-    checked = validate(parse_lines(lines)).where(~F.col("is_header"))
-    good = typed(checked.where(F.col("reason").isNull()))
-    w = Window.partitionBy("transaction_id").orderBy("line_id")
-    first = good.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-    valid = first.select(*FIELDS, "event_date", "source_file")
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        "line_id", "source_file", "line", "reason"
+    line_id, source_file, the raw line and the reason.
+
+    Both come from one ranked table: valid lines are ranked within their transaction id,
+    each failed line is keyed on its own line id (so failures never gather in one task).
+    Filtering only after the ranking keeps the optimizer from copying the parse into
+    every filter condition, so each line is parsed once.
+    """
+    checked = validate(parse_lines(lines))
+    ok = F.col("reason").isNull()
+    rank_key = F.when(ok, F.concat(F.lit("t:"), F.col("transaction_id"))).otherwise(
+        F.concat(F.lit("l:"), F.col("line_id").cast("string"))
     )
+    w = Window.partitionBy("__rank_key").orderBy("line_id")
+    ranked = checked.withColumn("__rank_key", rank_key).withColumn("__rn", F.row_number().over(w))
+    kept = ranked.where(~F.col("is_header"))
+    valid = typed(kept.where(ok & (F.col("__rn") == 1))).select(*FIELDS, "event_date", "source_file")
+    quarantine = kept.where(~ok).select("line_id", "source_file", "line", "reason")
     return valid, quarantine
