@@ -13,7 +13,7 @@ from txrisk.operators.enrich import account_age_days, enrich, join_entity_summar
 from txrisk.plans.common import instant, payments_once
 from txrisk.plans.exploration import PAYMENTS_ONCE_SQL
 from txrisk.sources import files, tables
-from txrisk.sources.workspace import run_dir
+from txrisk.sources.workspace import run_dir, shared_root
 
 HOUR, DAY = 3_600, 86_400
 DEFAULT_SUMMARY_CUTOFF = "2026-05-15T00:00:00Z"
@@ -255,6 +255,42 @@ def join_user_summary(
     return out.select("transaction_id", "user_id", "hist_n_tx", "hist_avg_amount", "hist_last_ts")
 
 
+BUILD_FEATURE_TABLE_SQL = PAYMENTS_ONCE_SQL + """
+, f AS (
+  SELECT p.*,
+    count(*) OVER (PARTITION BY user_id ORDER BY "timestamp"
+                   RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS user_count_1h,
+    sum(transaction_amount) OVER (PARTITION BY user_id ORDER BY "timestamp"
+                   RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS user_sum_1h,
+    count(*) OVER (PARTITION BY user_id ORDER BY "timestamp"
+                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS user_count_24h,
+    sum(transaction_amount) OVER (PARTITION BY user_id ORDER BY "timestamp"
+                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS user_sum_24h,
+    avg(transaction_amount) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id
+                   ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS rolling_avg_amount,
+    avg(transaction_amount) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_avg,
+    count(*) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_n,
+    CASE WHEN merchant_id IS NOT NULL THEN
+      count(*) OVER (PARTITION BY user_id, merchant_id ORDER BY "timestamp", transaction_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS prior_user_merchant_count
+  FROM p
+)
+SELECT f.transaction_id, CAST(timezone('UTC', f."timestamp") AS DATE) AS event_date,
+       f.transaction_amount, f.is_fraud,
+       CAST(hour(timezone('UTC', f."timestamp")) AS INTEGER) AS tx_hour,
+       CAST(dayofweek(timezone('UTC', f."timestamp")) + 1 AS INTEGER) AS tx_dayofweek,
+       CAST(month(timezone('UTC', f."timestamp")) AS INTEGER) AS tx_month,
+       f.user_count_1h, f.user_sum_1h, f.user_count_24h, f.user_sum_24h, f.rolling_avg_amount,
+       CASE WHEN f.prior_avg <> 0 THEN f.transaction_amount / f.prior_avg END AS amount_to_avg,
+       f.prior_user_merchant_count,
+       CASE WHEN f.merchant_id IS NOT NULL AND f.prior_n > 0 THEN f.prior_user_merchant_count / f.prior_n END
+         AS prior_user_merchant_share,
+       lower(trim(m.category)) AS category, m.risk_tier
+FROM f LEFT JOIN merchants m USING (merchant_id)
+"""
+
 FEATURE_COLUMNS = [
     "transaction_id", "event_date", "transaction_amount", "is_fraud", "tx_hour", "tx_dayofweek",
     "tx_month", "user_count_1h", "user_sum_1h", "user_count_24h", "user_sum_24h",
@@ -300,8 +336,15 @@ def feature_table(p: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Builds the feature table, stores it partitioned by event_date and reads it back."""
-    p = payments_once(spark, tables_dir)
+    """Builds the feature table, stores it partitioned by event_date and reads it back.
+
+    Five feature families read the first deliveries; they are checkpointed once to the
+    shared checkpoint folder (a reliable checkpoint, which also cuts the lineage), so the
+    de-duplication shuffle runs once instead of once per family.
+    """
+    shared_root(spark)
+    cols = ["transaction_id", "timestamp", "transaction_amount", "user_id", "merchant_id", "is_fraud"]
+    p = payments_once(spark, tables_dir).select(*cols).checkpoint(eager=True)
     feats = feature_table(p, tables.merchants(spark, tables_dir))
     path = out_path or f"{run_dir(spark, 'feature_table')}/features"
     files.write_by_date(feats, path, date_col="event_date")
