@@ -111,7 +111,7 @@ def test_velocity_edge_includes_ties_and_both_ends(spark):
             ("c", "u", t + dt.timedelta(hours=1), 2.0), ("d", None, t, 5.0)]
     out = history.trailing_window_totals(_payments(spark, rows), "user_id", {"1h": 3600}, bucket_seconds=600)
     got = {r["transaction_id"]: (r["count_1h"], r["sum_1h"]) for r in out.collect()}
-    assert got == {"a": (1, 1.0), "b": (3, 3.0), "c": (3, 3.0)}
+    assert got == {"a": (1, 1.0), "b": (3, 3.0), "c": (3, 3.0), "d": (None, None)}
 
 
 def test_velocity_sum_is_null_without_amounts(spark):

@@ -216,20 +216,21 @@ def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _summary(scored: DataFrame) -> DataFrame:
-    curve = metrics.threshold_curve(scored, MODEL, "is_fraud", "score")
+def _summary(points: DataFrame) -> DataFrame:
+    curve = metrics.curve_from_points(points, MODEL)
     return metrics.curve_summary(curve, MODEL, max_fpr=0.01).withColumnRenamed(
         "recall_at_fpr", "recall_at_fpr_01"
     )
 
 
 def evaluate_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact AUPRC, AUROC, precision/recall/F1 at 0.5 and recall at 1% FPR per model."""
-    scored = scored_labelled(spark, tables_dir)
-    summary = _summary(scored)
-    prf = metrics.with_precision_recall_f1(
-        metrics.confusion_counts(scored, MODEL, "is_fraud", F.col("score") > 0.5)
-    )
+    """Exact AUPRC, AUROC, precision/recall/F1 at 0.5 and recall at 1% FPR per model.
+
+    The scorer log is read once, into distinct-score points; every metric comes from them.
+    """
+    points = metrics.score_points(scored_labelled(spark, tables_dir), MODEL, "is_fraud", "score")
+    summary = _summary(points)
+    prf = metrics.with_precision_recall_f1(metrics.confusion_from_points(points, MODEL, 0.5))
     return summary.join(prf, MODEL, "inner").select(
         "model_version", "n", "positives", "auprc", "auroc", "precision", "recall", "f1",
         "recall_at_fpr_01",
@@ -251,7 +252,7 @@ def champion_challenger_comparison(spark: SparkSession, tables_dir: str) -> Data
         .select("transaction_id")
     )
     both = scored.join(common, "transaction_id", "left_semi")
-    return _summary(both).select(
+    return _summary(metrics.score_points(both, MODEL, "is_fraud", "score")).select(
         "model_version", "n", "positives", "auprc", "auroc", "recall_at_fpr_01"
     )
 

@@ -44,11 +44,9 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_probabilities(scored: DataFrame) -> DataFrame:
     """One row: exact auprc and auroc of fraud_probability, and precision, recall, F1 at
     probability > 0.5."""
-    curve = metrics.threshold_curve(scored, (), "is_fraud", "fraud_probability")
-    areas = metrics.curve_summary(curve)
-    prf = metrics.with_precision_recall_f1(
-        metrics.confusion_counts(scored, (), "is_fraud", F.col("fraud_probability") > 0.5)
-    )
+    points = metrics.score_points(scored, (), "is_fraud", "fraud_probability")
+    areas = metrics.curve_summary(metrics.curve_from_points(points))
+    prf = metrics.with_precision_recall_f1(metrics.confusion_from_points(points, (), 0.5))
     return areas.crossJoin(prf).select("auprc", "auroc", "precision", "recall", "f1")
 
 
