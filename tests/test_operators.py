@@ -174,3 +174,30 @@ def test_undersample_and_oversample_counts(spark):
     assert over.where("is_fraud = 1").count() == 24 and over.where("is_fraud = 0").count() == 97
     none = oversample_positives(df.where("is_fraud = 0"), "is_fraud", 0.25)
     assert none.count() == 97
+
+
+def test_enforce_schema_reports_and_raises(spark):
+    from pyspark.sql import types as T
+
+    from txrisk.operators.clean import MissingColumnsError, enforce_schema
+
+    # Made-up text rows for the test: one amount does not parse.
+    raw = spark.createDataFrame([("1", "12.5"), ("2", "n/a"), ("3", None)], "id string, amount string")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.DoubleType())])
+    typed, report = enforce_schema(raw, schema)
+    assert [r["amount"] for r in typed.orderBy("id").collect()] == [12.5, None, None]
+    assert {r["column_name"]: r["violations"] for r in report.collect()} == {"id": 0, "amount": 1}
+    with pytest.raises(MissingColumnsError):
+        enforce_schema(raw.drop("amount"), schema)
+
+
+def test_generated_transactions_shares_and_reproducibility(spark):
+    from txrisk.sources.generate import generate_transactions
+
+    a = generate_transactions(spark, 20_000, seed=3, end_ts="2026-06-01T00:00:00Z", num_partitions=4)
+    b = generate_transactions(spark, 20_000, seed=3, end_ts="2026-06-01T00:00:00Z", num_partitions=7)
+    assert a.exceptAll(b).count() == 0
+    shares = {r["location_country"]: r["count"] / 20_000 for r in a.groupBy("location_country").count().collect()}
+    assert abs(shares["US"] - 0.30) < 0.02 and abs(shares["GB"] - 0.42) < 0.02
+    r = a.agg(F.min("transaction_amount"), F.max("transaction_amount"), F.countDistinct("transaction_id")).first()
+    assert r[0] >= 5.0 and r[1] < 1005.0 and r[2] == 20_000

@@ -45,6 +45,32 @@ def deduplicate(
     return df.dropDuplicates(list(keys) if keys else None)
 
 
+class MissingColumnsError(ValueError):
+    """Raised when a table lacks columns its declared schema requires."""
+
+
+def enforce_schema(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
+    """Casts every declared column with ``try_cast`` and reports values that do not fit.
+
+    Returns (typed rows in schema order, violations per column: ``column_name`` and
+    ``violations``, the count of non-null values that became null). Raises
+    :class:`MissingColumnsError` when a declared column is absent. All counts come from one
+    aggregate.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"missing columns: {', '.join(missing)}")
+    typed = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    checks = [
+        F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
+        for f in schema.fields
+    ]
+    wide = df.agg(*checks)
+    stack = ", ".join(f"'{f.name}', `{f.name}`" for f in schema.fields)
+    report = wide.selectExpr(f"stack({len(schema.fields)}, {stack}) as (column_name, violations)")
+    return typed, report
+
+
 def fill_missing(df: DataFrame, cols: Iterable[str], value: str = "missing") -> DataFrame:
     """Null or blank (after trimming) text becomes ``value``; other values are unchanged."""
     return df.withColumns(
