@@ -184,27 +184,26 @@ def merge_summaries(stored: DataFrame, day: DataFrame) -> DataFrame:
 
 
 class SummaryStore:
-    """The stored per-user summary with the event days already merged into it."""
+    """The stored per-user summary with the event days already merged into it.
+
+    Each merge writes a new version of the table and then records (day, version); the
+    record is what makes a version current, so a stop between the two writes leaves the
+    previous version in force and the day is merged again on resume.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        done = _read_or_none(spark, f"{root}/merged_days")
+        rows = [] if done is None else done.select("day", "version").collect()
+        self.days = {r["day"] for r in rows}
+        self.version = max((int(r["version"]) for r in rows), default=0)
 
     def merged_days(self) -> list:
-        done = _read_or_none(self.spark, f"{self.root}/merged_days")
-        if done is None:
-            return []
-        return sorted(r["day"] for r in done.select("day", "version").collect())
-
-    def version(self) -> int:
-        done = _read_or_none(self.spark, f"{self.root}/merged_days")
-        if done is None:
-            return 0
-        return int(done.agg(F.max("version")).first()[0])
+        return sorted(self.days)
 
     def current(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        if self.version == 0:
             schema = T.StructType(
                 [
                     T.StructField("user_id", T.StringType()), T.StructField("n_tx", T.LongType()),
@@ -215,17 +214,19 @@ class SummaryStore:
                 ]
             )
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/v={v}")
+        return self.spark.read.parquet(f"{self.root}/v={self.version}")
 
     def merge_day(self, day, rows: DataFrame) -> None:
-        if day in self.merged_days():
+        if day in self.days:
             return
         day_summary = entity_summary(rows, "user_id").withColumn("last_day", F.lit(day))
-        v = self.version() + 1
+        v = self.version + 1
         merge_summaries(self.current(), day_summary).write.mode("overwrite").parquet(f"{self.root}/v={v}")
         self.spark.createDataFrame([(day, v)], "day date, version int").write.mode("append").parquet(
             f"{self.root}/merged_days"
         )
+        self.days.add(day)
+        self.version = v
 
 
 def update_user_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,12 +89,15 @@ def write_by_date(
 ) -> str:
     """Lays rows out in one folder per UTC event date.
 
-    Rows are clustered by date before the write so each date folder is written by few
-    tasks instead of every task writing a small file into every date.
+    Rows are range-partitioned on (date, a hash of the row) before the write: every task
+    receives a contiguous slice of one date (so it writes one or two folders, not one small
+    file per date), and a large date is spread over as many tasks as its size needs. The
+    hash is deterministic, so a retried task after an executor loss gets the same rows.
     """
     dated = df.withColumn(date_col, utc_date(ts_col)) if date_col not in df.columns else df
+    spread = F.xxhash64(*[F.col(c) for c in dated.columns])
     (
-        dated.repartition(date_col)
+        dated.repartitionByRange(F.col(date_col), spread)
         .write.mode("overwrite")
         .partitionBy(date_col)
         .parquet(path)
