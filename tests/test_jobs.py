@@ -119,14 +119,14 @@ def test_train_saves_and_batch_scoring_is_row_local(spark, sf0001):
 
 def test_preprocessing_ignores_rows_after_train_end(spark, sf0001, tmp_path):
     p = payments_once(spark, sf0001)
-    fitted = encoding.fit_reference_preprocessing(p, "2026-05-24T00:00:00Z")
+    fitted = encoding.fit_fraud_preprocessing(p, "2026-05-24T00:00:00Z")
     changed = p.withColumn(
         "transaction_amount",
         F.when(F.col("timestamp") >= F.to_timestamp(F.lit("2026-05-24T00:00:00Z")), F.lit(99999.0)).otherwise(
             F.col("transaction_amount")
         ),
     )
-    refit = encoding.fit_reference_preprocessing(changed, "2026-05-24T00:00:00Z")
+    refit = encoding.fit_fraud_preprocessing(changed, "2026-05-24T00:00:00Z")
     assert fitted.stages[-2].std.toArray().tolist() == refit.stages[-2].std.toArray().tolist()
     fitted.write().overwrite().save(str(tmp_path / "pre"))
     again = PipelineModel.load(str(tmp_path / "pre"))

@@ -86,7 +86,7 @@ def scaled_numeric_stages(cols: Sequence[str], center: bool = False) -> list:
     ]
 
 
-def reference_preprocessing(categorical: Sequence[str] = CATEGORY_KEYS, numeric: Sequence[str] = NUMERIC) -> Pipeline:
+def fraud_preprocessing(categorical: Sequence[str] = CATEGORY_KEYS, numeric: Sequence[str] = NUMERIC) -> Pipeline:
     """The preprocessing of the fraud model: calendar fields and code normalisation,
     one-hot categories, then numerics scaled by their standard deviation, concatenated
     into ``features`` in that order."""

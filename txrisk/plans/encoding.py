@@ -205,12 +205,12 @@ def minmax_scale_numeric(
     return j.select("transaction_id", *[scaled(c).alias(o) for c, o in cols.items()])
 
 
-def fit_reference_preprocessing(payments: DataFrame, train_end: str) -> PipelineModel:
+def fit_fraud_preprocessing(payments: DataFrame, train_end: str) -> PipelineModel:
     """Fits the fraud model's preprocessing on training rows with an amount."""
     train = payments.where(
         (F.col("timestamp") < instant(train_end)) & F.col("transaction_amount").isNotNull()
     )
-    return encode.reference_preprocessing().fit(train)
+    return encode.fraud_preprocessing().fit(train)
 
 
 def preprocess_features(
@@ -222,7 +222,7 @@ def preprocess_features(
     """Fits the preprocessing on training rows, saves it, reloads it and turns every
     transaction with an amount into its model feature vector."""
     p = payments_once(spark, tables_dir)
-    fitted = fit_reference_preprocessing(p, train_end)
+    fitted = fit_fraud_preprocessing(p, train_end)
     path = model_path or f"{run_dir(spark, 'preprocessing')}/model"
     fitted.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
