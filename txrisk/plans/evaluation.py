@@ -299,3 +299,94 @@ def monitor_model_performance(spark: SparkSession, tables_dir: str) -> DataFrame
         "f1",
         metrics.safe_ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")),
     )
+
+
+BASELINE_START, CURRENT_START, CURRENT_END = (
+    "2026-05-01T00:00:00Z",
+    "2026-05-16T00:00:00Z",
+    "2026-05-31T00:00:00Z",
+)
+
+MONITOR_FEATURE_DRIFT_SQL = """
+WITH p AS (
+  SELECT * FROM payments
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+), r AS (
+  SELECT *, CASE
+      WHEN "timestamp" >= TIMESTAMPTZ '2026-05-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-05-16 00:00:00+00' THEN 'baseline'
+      WHEN "timestamp" >= TIMESTAMPTZ '2026-05-16 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-05-31 00:00:00+00' THEN 'current'
+    END AS period
+  FROM p
+), vals AS (
+  SELECT transaction_amount AS a, count(*) AS cnt FROM r
+  WHERE period = 'baseline' AND transaction_amount IS NOT NULL GROUP BY 1
+), cum AS (
+  SELECT a, sum(cnt) OVER (ORDER BY a) AS c, sum(cnt) OVER () AS n FROM vals
+), edges AS (
+  SELECT k, (SELECT min(a) FROM cum WHERE c * 10 >= k * n) AS e FROM range(1, 10) t(k)
+), binned AS (
+  SELECT r.period, 'transaction_amount' AS feature,
+         CASE WHEN r.transaction_amount IS NULL THEN 'null'
+              ELSE 'v:' || CAST((SELECT count(*) FROM edges WHERE r.transaction_amount > edges.e) AS VARCHAR) END AS bin
+  FROM r WHERE r.period IS NOT NULL
+  UNION ALL
+  SELECT period, 'location_country',
+         CASE WHEN location_country IS NULL THEN 'null' ELSE 'v:' || upper(trim(location_country)) END
+  FROM r WHERE period IS NOT NULL
+  UNION ALL
+  SELECT period, 'device_type',
+         CASE WHEN device_type IS NULL THEN 'null' ELSE 'v:' || lower(trim(device_type)) END
+  FROM r WHERE period IS NOT NULL
+  UNION ALL
+  SELECT period, 'tx_hour', 'v:' || CAST(hour(timezone('UTC', "timestamp")) AS VARCHAR)
+  FROM r WHERE period IS NOT NULL
+), counts AS (
+  SELECT period, feature, bin, count(*) AS n FROM binned GROUP BY 1, 2, 3
+), shares AS (
+  SELECT *, n / sum(n) OVER (PARTITION BY period, feature) AS share FROM counts
+), j AS (
+  SELECT coalesce(b.feature, c.feature) AS feature,
+         greatest(coalesce(b.share, 0), 1e-6) AS bs, greatest(coalesce(c.share, 0), 1e-6) AS cs
+  FROM (SELECT * FROM shares WHERE period = 'baseline') b
+  FULL OUTER JOIN (SELECT * FROM shares WHERE period = 'current') c
+    ON b.feature = c.feature AND b.bin = c.bin
+)
+SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi FROM j GROUP BY feature
+"""
+
+
+def monitor_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability index of amount (baseline deciles), country, device type and
+    hour between the first and second half of May 2026."""
+    from txrisk.functions.time import utc_hour
+    from txrisk.operators import drift
+    from txrisk.operators.prefix import smallest_at_share
+    from txrisk.plans.common import instant, payments_once
+
+    p = payments_once(spark, tables_dir)
+    ts = F.col("timestamp")
+    period = (
+        F.when((ts >= instant(BASELINE_START)) & (ts < instant(CURRENT_START)), F.lit("baseline"))
+        .when((ts >= instant(CURRENT_START)) & (ts < instant(CURRENT_END)), F.lit("current"))
+    )
+    rows = p.withColumn("period", period).where(F.col("period").isNotNull())
+    edges = smallest_at_share(
+        rows.where(F.col("period") == "baseline"),
+        "transaction_amount",
+        {f"e{k}": (k, 10) for k in range(1, 10)},
+    )
+    with_edges = rows.crossJoin(F.broadcast(edges))
+    amount_bin = F.when(
+        F.col("transaction_amount").isNotNull(),
+        drift.edge_bin(F.col("transaction_amount"), [F.col(f"e{k}") for k in range(1, 10)]),
+    )
+    binned = drift.fan_out(
+        with_edges,
+        {
+            "transaction_amount": amount_bin,
+            "location_country": F.upper(F.trim("location_country")),
+            "device_type": F.lower(F.trim("device_type")),
+            "tx_hour": utc_hour("timestamp"),
+        },
+    )
+    return drift.population_stability(binned)
