@@ -366,3 +366,40 @@ def expression_features(
     Pipeline(stages=[expression_stage(exprs)]).fit(p).write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     return reloaded.transform(p).select("transaction_id", *exprs)
+
+
+DEVICE_NOVELTY_SQL = PAYMENTS_ONCE_SQL + """
+, a AS (
+  SELECT transaction_id, user_id, device_id,
+    count(*) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_user_count,
+    CASE WHEN device_id IS NOT NULL THEN
+      count(*) OVER (PARTITION BY user_id, device_id ORDER BY "timestamp", transaction_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS prior_device_count
+  FROM p
+)
+SELECT transaction_id, user_id, device_id, prior_user_count, prior_device_count,
+       prior_device_count = 0 AS is_new_device
+FROM a
+"""
+
+
+def device_novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each payment comes from a device the user has not used before.
+
+    ``prior_device_count`` counts the user's strictly earlier payments (timestamp, then id
+    order) from the same device; ``is_new_device`` is true when it is 0. A missing device
+    id gives nulls. Only earlier rows are read, so the flag is the same at training and at
+    scoring time.
+    """
+    p = payments_once(spark, tables_dir)
+    out = history.prior_pair_frequency(p, "user_id", "device_id")
+    known = F.col("device_id").isNotNull()
+    return out.select(
+        "transaction_id",
+        "user_id",
+        "device_id",
+        "prior_user_count",
+        F.when(known, F.col("prior_user_merchant_count")).alias("prior_device_count"),
+        F.when(known, F.col("prior_user_merchant_count") == 0).alias("is_new_device"),
+    )
