@@ -11,7 +11,6 @@ from txrisk.operators.clean import (
     drop_incomplete,
     fill_missing,
     first_delivery,
-    flag_iqr_outliers,
 )
 from txrisk.operators.prefix import exact_quantiles
 from txrisk.plans.common import DEFAULT_TRAIN_END, instant, payments_once
@@ -131,12 +130,3 @@ def amount_outliers_iqr(spark: SparkSession, tables_dir: str, k: float = 1.5) ->
         F.when(v.isNotNull(), (v < F.col("lower")) | (v > F.col("upper"))).alias("is_outlier"),
     )
 
-
-__all__ = [
-    "amount_outliers_iqr",
-    "deduplicate_payments",
-    "drop_incomplete_payments",
-    "fill_missing_categories",
-    "flag_iqr_outliers",
-    "impute_amount_median",
-]

@@ -4,7 +4,7 @@ assembled and scaled numeric features, and the two saved preprocessing pipelines
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -262,7 +262,3 @@ def preprocess_with_imputation(
     model = Pipeline(stages=stages).fit(train_filled)
     return model.transform(filled).select("transaction_id", "is_fraud", "features")
 
-
-__all__ = [
-    "StringIndexer",
-]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.text import clean_lower, clean_upper
+from txrisk.functions.text import clean_upper
 from txrisk.functions.time import utc_date, utc_dayofweek, utc_hour, utc_month
 from txrisk.operators import history
 from txrisk.operators.enrich import account_age_days, enrich, join_entity_summary

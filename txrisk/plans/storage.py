@@ -4,7 +4,6 @@ and format round trips."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.sources import files, landing, tables
