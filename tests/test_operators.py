@@ -201,3 +201,40 @@ def test_generated_transactions_shares_and_reproducibility(spark):
     assert abs(shares["US"] - 0.30) < 0.02 and abs(shares["GB"] - 0.42) < 0.02
     r = a.agg(F.min("transaction_amount"), F.max("transaction_amount"), F.countDistinct("transaction_id")).first()
     assert r[0] >= 5.0 and r[1] < 1005.0 and r[2] == 20_000
+
+
+def test_hot_key_history_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(5)
+    t0 = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    rows = []
+    for i in range(1200):
+        key = "hot" if i < 900 else f"k{i % 7}"
+        # Minutes drawn from a small range so the hot key has many ties and many slices.
+        ts = t0 + dt.timedelta(minutes=rng.randrange(0, 3000))
+        amount = None if i % 11 == 0 else round(rng.uniform(1, 500), 2)
+        rows.append((f"t{i:05d}", key, ts, amount))
+    df = _payments(spark, rows).repartition(6)
+    vel = {
+        r["transaction_id"]: r
+        for r in history.trailing_window_totals(df, "user_id", {"1h": 3600}, bucket_seconds=120).collect()
+    }
+    roll = {r["transaction_id"]: r["rolling_avg_amount"] for r in history.rolling_mean(df, "user_id", 30, bucket_seconds=120).collect()}
+    order = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
+    by_key: dict[str, list] = {}
+    for r in order:
+        by_key.setdefault(r[1], []).append(r)
+    for key, seq in by_key.items():
+        for pos, (tid, _, ts, amt) in enumerate(seq):
+            window = [x for x in seq if ts - dt.timedelta(hours=1) <= x[2] <= ts]
+            amts = [x[3] for x in window if x[3] is not None]
+            assert vel[tid]["count_1h"] == len(window)
+            assert (vel[tid]["sum_1h"] is None) == (not amts)
+            if amts:
+                assert vel[tid]["sum_1h"] == pytest.approx(sum(amts), abs=1e-6)
+            last = [x[3] for x in seq[max(0, pos - 30): pos + 1] if x[3] is not None]
+            if last:
+                assert roll[tid] == pytest.approx(sum(last) / len(last), abs=1e-9)
+            else:
+                assert roll[tid] is None
