@@ -77,14 +77,20 @@ def velocity(
     amount: str = "transaction_amount",
     lateness: str = "96 hours",
     arrival: str = "ingested_at",
+    groups: int | None = None,
 ) -> DataFrame:
     """Per-key counts and sums over [t - d, t] for each duration, emitted once a row's
     windows can no longer change (its event time is behind the watermark).
 
-    State per key holds the rows not yet emitted plus the emitted rows still inside the
-    longest window of any row that can yet arrive; repeats of a row id count once.
+    Keys are spread over ``groups`` hash groups (default: eight per shuffle partition);
+    each group's state holds, for all of its keys, the rows not yet emitted plus the
+    emitted rows still inside the longest window of any row that can yet arrive, so state
+    is bounded by time, not by history. Repeats of a row id count once (the earliest
+    arrival). The window arithmetic runs vectorised over a whole group per call.
     Returns ``row_id``, ``key``, ``ts`` and ``count_<d>``/``sum_<d>`` per duration.
     """
+    if groups is None:
+        groups = 8 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     longest_us = max(durations.values()) * 1_000_000
     out_fields = [
         T.StructField(row_id, T.StringType()),
@@ -97,6 +103,7 @@ def velocity(
     state_schema = T.StructType(
         [
             T.StructField("ids", T.ArrayType(T.StringType())),
+            T.StructField("keys", T.ArrayType(T.StringType())),
             T.StructField("ts_us", T.ArrayType(T.LongType())),
             T.StructField("amounts", T.ArrayType(T.DoubleType())),
             T.StructField("emitted", T.ArrayType(T.BooleanType())),
@@ -105,88 +112,104 @@ def velocity(
     # Rows without a key (end-of-input control records among them) must reach the
     # watermark, so they are dropped inside the stateful step, not by a filter that the
     # optimizer would push below the watermark.
-    prepared = (
-        stream.withWatermark(ts, lateness)
-        .select(
-            F.col(row_id).alias("id"),
-            F.col(key).alias("k"),
-            F.unix_micros(F.col(ts)).alias("ts_us"),
-            F.col(amount).alias("amount"),
-            F.unix_micros(F.col(arrival)).alias("arrival_us"),
-            F.col(ts).alias("__ts"),
-        )
+    prepared = stream.withWatermark(ts, lateness).select(
+        F.pmod(F.xxhash64(F.col(key)), F.lit(groups)).alias("g"),
+        F.col(row_id).alias("id"),
+        F.col(key).alias("k"),
+        F.unix_micros(F.col(ts)).alias("ts_us"),
+        F.col(amount).alias("amount"),
+        F.unix_micros(F.col(arrival)).alias("arrival_us"),
+        F.col(ts).alias("__ts"),
     )
+    names = list(durations)
+    spans = [durations[n] * 1_000_000 for n in names]
 
-    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if k[0] is None:
-            for _ in batches:
-                pass
-            return
+    def load(state: GroupState) -> dict[str, np.ndarray]:
         if state.exists:
-            ids, tss, amts, emitted = state.get
-            held = pd.DataFrame(
-                {"id": list(ids), "ts_us": list(tss), "amount": list(amts), "emitted": list(emitted)}
-            )
-        else:
-            held = pd.DataFrame({"id": [], "ts_us": [], "amount": [], "emitted": []})
+            ids, keys, tss, amts, emitted = state.get
+            return {
+                "id": np.asarray(list(ids), dtype=object),
+                "k": np.asarray(list(keys), dtype=object),
+                "ts": np.asarray(list(tss), dtype="int64"),
+                "amt": np.asarray([np.nan if a is None else a for a in amts], dtype="float64"),
+                "emitted": np.asarray(list(emitted), dtype=bool),
+            }
+        return {
+            "id": np.empty(0, dtype=object), "k": np.empty(0, dtype=object),
+            "ts": np.empty(0, dtype="int64"), "amt": np.empty(0, dtype="float64"),
+            "emitted": np.empty(0, dtype=bool),
+        }
+
+    def step(g, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = load(state)
         wm_us = state.getCurrentWatermarkMs() * MICROS_PER_MS
-        if not state.hasTimedOut:
-            new = pd.concat(list(batches), ignore_index=True)
+        frames = [] if state.hasTimedOut else [b for b in batches if not b.empty]
+        if frames:
+            new = pd.concat(frames, ignore_index=True)
+            new = new[new["k"].notna() & (new["ts_us"] >= wm_us)]
+            new = new.sort_values("arrival_us", kind="stable").drop_duplicates("id")
+            new = new[~new["id"].isin(set(held["id"]))]
             if not new.empty:
-                new = new[new["ts_us"] >= wm_us]
-                new = new.sort_values("arrival_us", kind="stable").drop_duplicates("id")
-                new = new[~new["id"].isin(set(held["id"]))]
-                new = pd.DataFrame(
-                    {"id": new["id"], "ts_us": new["ts_us"], "amount": new["amount"], "emitted": False}
-                )
-                held = pd.concat([held, new], ignore_index=True)
-        held["ts_us"] = held["ts_us"].astype("int64")
-        held["emitted"] = held["emitted"].astype(bool)
-        held["amount"] = held["amount"].astype("float64")
-        due = held[(~held["emitted"]) & (held["ts_us"] < wm_us)]
-        if not due.empty:
-            t_all = held["ts_us"].to_numpy()
-            order = np.argsort(t_all, kind="stable")
-            t_sorted = t_all[order]
-            amt_sorted = held["amount"].to_numpy()[order]
+                held = {
+                    "id": np.concatenate([held["id"], new["id"].to_numpy(dtype=object)]),
+                    "k": np.concatenate([held["k"], new["k"].to_numpy(dtype=object)]),
+                    "ts": np.concatenate([held["ts"], new["ts_us"].to_numpy(dtype="int64")]),
+                    "amt": np.concatenate([held["amt"], new["amount"].to_numpy(dtype="float64", na_value=np.nan)]),
+                    "emitted": np.concatenate([held["emitted"], np.zeros(len(new), dtype=bool)]),
+                }
+        due = (~held["emitted"]) & (held["ts"] < wm_us)
+        if due.any():
+            codes, _ = pd.factorize(held["k"])
+            base = int(held["ts"].min()) - longest_us
+            width = int(held["ts"].max()) - base + 1
+            # One sorted line: each key's timeline occupies its own stretch of width `width`.
+            line = codes.astype("int64") * width + (held["ts"] - base)
+            order = np.argsort(line, kind="stable")
+            line_sorted = line[order]
+            amt_sorted = held["amt"][order]
             has_amt = ~np.isnan(amt_sorted)
             cnum = np.concatenate([[0], np.cumsum(has_amt)])
-            t = due["ts_us"].to_numpy()
-            hi = np.searchsorted(t_sorted, t, side="right")
-            out = {row_id: due["id"].to_numpy(), key: np.repeat(k[0], len(due)),
-                   ts: pd.to_datetime(t, unit="us", utc=True)}
-            for name, secs in durations.items():
-                lo = np.searchsorted(t_sorted, t - secs * 1_000_000, side="left")
+            t_due = line[due]
+            hi = np.searchsorted(line_sorted, t_due, side="right")
+            out = {
+                row_id: held["id"][due],
+                key: held["k"][due],
+                ts: pd.to_datetime(held["ts"][due], unit="us", utc=True),
+            }
+            for name, span in zip(names, spans):
+                lo = np.searchsorted(line_sorted, t_due - span, side="left")
                 n_amt = cnum[hi] - cnum[lo]
                 out[f"count_{name}"] = (hi - lo).astype("int64")
                 # Each window is summed on its own with exact rounding, so a large value
                 # elsewhere in the key's history never costs precision.
                 out[f"sum_{name}"] = [
-                    math.fsum(a for a in amt_sorted[a_lo:a_hi] if not math.isnan(a)) if n > 0 else np.nan
+                    math.fsum(a for a in amt_sorted[a_lo:a_hi] if a == a) if n > 0 else np.nan
                     for a_lo, a_hi, n in zip(lo, hi, n_amt)
                 ]
-            held.loc[due.index, "emitted"] = True
+            held["emitted"] = held["emitted"] | due
             yield pd.DataFrame(out)
-        keep = (~held["emitted"]) | (held["ts_us"] >= wm_us - longest_us)
-        held = held[keep]
-        if held.empty:
-            state.remove()
+        keep = (~held["emitted"]) | (held["ts"] >= wm_us - longest_us)
+        held = {c: v[keep] for c, v in held.items()}
+        if len(held["id"]) == 0:
+            if state.exists:
+                state.remove()
             return
         state.update(
             (
                 held["id"].tolist(),
-                [int(x) for x in held["ts_us"]],
-                [None if np.isnan(x) else float(x) for x in held["amount"]],
-                [bool(x) for x in held["emitted"]],
+                held["k"].tolist(),
+                held["ts"].tolist(),
+                [None if a != a else float(a) for a in held["amt"]],
+                held["emitted"].tolist(),
             )
         )
-        pending = held.loc[~held["emitted"], "ts_us"]
-        if not pending.empty:
+        pending = held["ts"][~held["emitted"]]
+        if len(pending):
             next_ms = int(pending.min() // MICROS_PER_MS) + 1
         else:
-            next_ms = int((held["ts_us"].max() + longest_us) // MICROS_PER_MS) + 1
+            next_ms = int((held["ts"].max() + longest_us) // MICROS_PER_MS) + 1
         state.setTimeoutTimestamp(max(next_ms, state.getCurrentWatermarkMs() + 1))
 
-    return prepared.groupBy("k").applyInPandasWithState(
+    return prepared.groupBy("g").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
