@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -135,6 +136,15 @@ def test_preprocessing_ignores_rows_after_train_end(spark, sf0001, tmp_path):
     assert a.exceptAll(b).count() == 0
 
 
+def _plain(v):
+    """A pandas cell as a plain Python value, with missing values as None."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v.item() if hasattr(v, "item") else v
+
+
 def _stage_batches(spark, tables_dir: str, folder: str, parts: int, only=None) -> None:
     """Lays the payments table out as ``parts`` files in arrival order, one per micro-batch."""
     p = tables.payments(spark, tables_dir).orderBy("ingested_at", "transaction_id").toPandas()
@@ -143,7 +153,8 @@ def _stage_batches(spark, tables_dir: str, folder: str, parts: int, only=None) -
         if only is not None and i not in only:
             continue
         chunk = p.iloc[i * size:(i + 1) * size]
-        spark.createDataFrame(chunk, tables.PAYMENTS).coalesce(1).write.mode("append").parquet(folder)
+        rows = [tuple(_plain(v) for v in rec) for rec in chunk.itertuples(index=False)]
+        spark.createDataFrame(rows, tables.PAYMENTS).coalesce(1).write.mode("append").parquet(folder)
 
 
 def _expected(tables_dir: str, sql: str):
@@ -182,3 +193,70 @@ def test_stream_velocity_multi_batch_equals_batch(spark, sf0001, tmp_path):
         F.abs(F.coalesce("s.user_sum_24h", F.lit(0.0)) - F.coalesce("b.user_sum_24h", F.lit(0.0))) > 1e-6
     )
     assert diff.count() == 0
+
+
+def test_preprocess_with_imputation_matches_sql(spark, odd):
+    from txrisk.plans.exploration import PAYMENTS_ONCE_SQL
+
+    got = {
+        r["transaction_id"]: (r["is_fraud"], r["features"])
+        for r in encoding.preprocess_with_imputation(spark, odd).collect()
+    }
+    sql = PAYMENTS_ONCE_SQL + """
+    , t AS (SELECT * FROM p WHERE "timestamp" < TIMESTAMPTZ '2026-05-24 00:00:00+00'),
+    m AS (SELECT quantile_cont(transaction_amount, 0.5) AS med FROM t),
+    s AS (SELECT avg(coalesce(transaction_amount, med)) AS mu, stddev_samp(coalesce(transaction_amount, med)) AS sd
+          FROM t, m),
+    k AS (SELECT p.transaction_id, p.is_fraud, p."timestamp" < TIMESTAMPTZ '2026-05-24 00:00:00+00' AS is_train,
+                 coalesce(p.transaction_amount, m.med) AS a,
+                 coalesce(p.merchant_id, 'missing') AS mk,
+                 coalesce(upper(trim(p.location_country)), 'missing') AS ck
+          FROM p, m),
+    vm AS (SELECT mk, row_number() OVER (ORDER BY count(*) DESC, mk) - 1 AS mi FROM k WHERE is_train GROUP BY mk),
+    vc AS (SELECT ck, row_number() OVER (ORDER BY count(*) DESC, ck) - 1 AS ci FROM k WHERE is_train GROUP BY ck),
+    n AS (SELECT (SELECT count(*) FROM vm) AS km)
+    SELECT k.transaction_id, k.is_fraud, CASE WHEN s.sd = 0 THEN 0.0 ELSE (k.a - s.mu) / s.sd END AS z,
+           vm.mi, vc.ci, n.km
+    FROM k LEFT JOIN vm USING (mk) LEFT JOIN vc USING (ck), s, n
+    """
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW payments AS SELECT * FROM read_parquet('{odd}/payments.parquet')")
+    want = con.execute(sql).df()
+    assert len(want) == len(got)
+    for r in want.itertuples(index=False):
+        is_fraud, vec = got[r.transaction_id]
+        dense = vec.toArray()
+        expected = {0: r.z}
+        if not pd.isna(r.mi):
+            expected[1 + int(r.mi)] = 1.0
+        if not pd.isna(r.ci):
+            expected[1 + int(r.km) + int(r.ci)] = 1.0
+        nonzero = {i: v for i, v in enumerate(dense) if v != 0.0}
+        assert is_fraud == r.is_fraud
+        assert dense[0] == pytest.approx(r.z, abs=1e-9)
+        assert {i: v for i, v in nonzero.items() if i != 0} == {i: v for i, v in expected.items() if i != 0}
+
+
+def test_stream_scoring_restart_matches_batch(spark, sf0001, tmp_path):
+    model_dir = str(tmp_path / "model")
+    modeling.train_and_save(spark, sf0001, model_dir, model.TreeParams(max_depth=3, num_trees=5))
+    src = str(tmp_path / "src")
+    _stage_batches(spark, sf0001, src, 4, only={0, 1})
+    job = streams.StreamJob(spark, "t", str(tmp_path / "job"))
+    first = streams.score_payment_stream(spark, src, f"{model_dir}/pipeline", job).count()
+    _stage_batches(spark, sf0001, src, 4, only={2, 3})
+    out = streams.score_payment_stream(spark, src, f"{model_dir}/pipeline", job)
+    raw = tables.payments(spark, sf0001)
+    assert first < out.count() == raw.count()
+    assert out.groupBy("transaction_id", "ingested_at").count().where("count > 1").count() == raw.groupBy(
+        "transaction_id", "ingested_at"
+    ).count().where("count > 1").count()
+    batch = modeling.batch_score(
+        spark, f"{model_dir}/pipeline", payments_once(spark, sf0001), str(tmp_path / "batch")
+    )
+    j = out.join(payments_once(spark, sf0001).select("transaction_id", "ingested_at"), ["transaction_id", "ingested_at"])
+    diff = j.alias("s").join(batch.alias("b"), "transaction_id").where(
+        ~F.col("s.fraud_probability").eqNullSafe(F.col("b.fraud_probability"))
+        | ~F.col("s.prediction").eqNullSafe(F.col("b.prediction"))
+    )
+    assert diff.count() == 0

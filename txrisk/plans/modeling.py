@@ -114,11 +114,12 @@ def batch_score(
     prediction; scoring is row-local, so any subset scores the same.
     """
     fitted = PipelineModel.load(pipeline_path)
-    scorable = source.where(F.col("transaction_amount").isNotNull())
+    present = F.col("transaction_amount").isNotNull() & ~F.isnan("transaction_amount")
+    scorable = source.where(present)
     scored = model.score(fitted, scorable, threshold).select(
         "transaction_id", "fraud_probability", "prediction"
     )
-    unscorable = source.where(F.col("transaction_amount").isNull()).select(
+    unscorable = source.where(~F.coalesce(present, F.lit(False))).select(
         "transaction_id",
         F.lit(None).cast("double").alias("fraud_probability"),
         F.lit(None).cast("int").alias("prediction"),

@@ -76,7 +76,7 @@ def score_stream(stream: DataFrame, fitted: PipelineModel, threshold: float = 0.
     """Stateless scoring of every arriving row with the saved pipeline. Rows without an
     amount are scored on a placeholder and their results masked to null, which keeps
     the operator a single row-local projection."""
-    has_amount = F.col("transaction_amount").isNotNull()
+    has_amount = F.col("transaction_amount").isNotNull() & ~F.isnan("transaction_amount")
     filled = stream.withColumn("__has_amount", has_amount).withColumn(
         "transaction_amount", F.coalesce(F.col("transaction_amount"), F.lit(0.0))
     )
