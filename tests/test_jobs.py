@@ -260,3 +260,39 @@ def test_stream_scoring_restart_matches_batch(spark, sf0001, tmp_path):
         | ~F.col("s.prediction").eqNullSafe(F.col("b.prediction"))
     )
     assert diff.count() == 0
+
+
+def test_account_changes_prefix_then_rest_and_replay(spark, odd, tmp_path):
+    from txrisk.plans.incremental import ACCOUNT_COLUMNS, AccountStore
+
+    feed = tables.account_updates(spark, odd)
+    whole = AccountStore(spark, str(tmp_path / "whole"))
+    whole.initialise(tables.accounts(spark, odd))
+    once = whole.apply(feed).select(*ACCOUNT_COLUMNS)
+    split = AccountStore(spark, str(tmp_path / "split"))
+    split.initialise(tables.accounts(spark, odd))
+    cut = feed.agg(F.percentile_approx("change_id", 0.3)).first()[0]
+    split.apply(feed.where(F.col("change_id") <= cut))
+    stepped = split.apply(feed).select(*ACCOUNT_COLUMNS)
+    replayed = split.apply(feed).select(*ACCOUNT_COLUMNS)
+    assert once.exceptAll(stepped).count() == 0 and stepped.exceptAll(once).count() == 0
+    assert replayed.exceptAll(stepped).count() == 0 and stepped.exceptAll(replayed).count() == 0
+
+
+def test_incremental_model_resumes_identically(spark, sf0001, tmp_path):
+    from txrisk.plans.incremental import incremental_model_update
+
+    state = str(tmp_path / "state")
+    full = incremental_model_update(spark, sf0001, state_dir=state).orderBy("day").collect()
+    again = incremental_model_update(spark, sf0001, state_dir=state).orderBy("day").collect()
+    assert full == again and len(full) == len({r["day"] for r in full})
+    # A job stopped after ten days: its stored coefficients hold only those days.
+    stopped = str(tmp_path / "stopped")
+    for r in full[:10]:
+        spark.createDataFrame([tuple(r)], "day date, n bigint, w0 double, w1 double, w2 double").write.parquet(
+            f"{stopped}/coefficients/batch={r['day'].isoformat()}"
+        )
+    resumed = incremental_model_update(spark, sf0001, state_dir=stopped).orderBy("day").collect()
+    assert [(r["day"], r["n"]) for r in resumed] == [(r["day"], r["n"]) for r in full]
+    for a, b in zip(resumed, full):
+        assert (a["w0"], a["w1"], a["w2"]) == pytest.approx((b["w0"], b["w1"], b["w2"]), abs=1e-12)
