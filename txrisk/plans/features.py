@@ -13,7 +13,7 @@ from txrisk.operators.enrich import account_age_days, enrich, join_entity_summar
 from txrisk.plans.common import instant, payments_once
 from txrisk.plans.exploration import PAYMENTS_ONCE_SQL
 from txrisk.sources import files, tables
-from txrisk.sources.workspace import run_dir, shared_root
+from txrisk.sources.workspace import materialize, run_dir
 
 HOUR, DAY = 3_600, 86_400
 DEFAULT_SUMMARY_CUTOFF = "2026-05-15T00:00:00Z"
@@ -342,9 +342,8 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | No
     shared checkpoint folder (a reliable checkpoint, which also cuts the lineage), so the
     de-duplication shuffle runs once instead of once per family.
     """
-    shared_root(spark)
     cols = ["transaction_id", "timestamp", "transaction_amount", "user_id", "merchant_id", "is_fraud"]
-    p = payments_once(spark, tables_dir).select(*cols).checkpoint(eager=True)
+    p = materialize(payments_once(spark, tables_dir).select(*cols))
     feats = feature_table(p, tables.merchants(spark, tables_dir))
     path = out_path or f"{run_dir(spark, 'feature_table')}/features"
     files.write_by_date(feats, path, date_col="event_date")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,3 +28,20 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/txrisk/{job}/{uuid.uuid4().hex[:16]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the shared checkpoint folder, computed once.
+
+    The rows are cached while the checkpoint is written (otherwise Spark computes them a
+    second time for the write) and released afterwards; the result reads the checkpoint
+    files, so its lineage is cut and it survives the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    shared_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
