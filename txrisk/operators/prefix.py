@@ -79,9 +79,15 @@ def value_counts_with_rank(
     df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64
 ) -> DataFrame:
     """Distinct non-null values per key with ``cnt`` and ``cum`` (rows at or below the value)
-    and ``n`` (non-null rows of the key)."""
+    and ``n`` (non-null rows of the key). The value counts are checkpointed once."""
+    from txrisk.sources.workspace import materialize
+
     keys = list(keys)
-    vc = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    # Distinct values with their counts feed four consumers (edges, slice totals, the
+    # window and the key sizes); one checkpoint keeps the input to a single pass.
+    vc = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    )
     vb = quantile_buckets(vc, keys, value, buckets)
     cum = running_totals(vb, keys, "__bucket", [F.col(value)], {"cum": F.col("cnt")})
     n = vc.groupBy(*keys).agg(F.sum("cnt").alias("n")) if keys else vc.agg(F.sum("cnt").alias("n"))
