@@ -238,3 +238,15 @@ def test_hot_key_history_matches_brute_force(spark):
                 assert roll[tid] == pytest.approx(sum(last) / len(last), abs=1e-9)
             else:
                 assert roll[tid] is None
+
+
+def test_global_rank_matches_python_sort(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(f"m{i:04d}", rng.choice([0.0, 0.0, 0.0, 0.1, 0.5]), rng.randrange(1, 20)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id string, rate double, n long").repartition(7)
+    ranked = prefix.global_rank(df, [F.col("rate").desc(), F.col("n").desc(), F.col("id").asc()], partitions=5)
+    got = {r["id"]: r["rank"] for r in ranked.collect()}
+    want = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(want)}

@@ -170,3 +170,38 @@ def smallest_at_share(
             for name, (num, den) in shares.items()
         ]
     )
+
+
+POSITION_BITS = 33
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in ``order`` over the whole table, without a
+    single-partition window.
+
+    Rows are range-partitioned on the full sort key (Spark samples the key to balance the
+    ranges) and sorted within each partition; a row's position inside its partition comes
+    from ``monotonically_increasing_id`` (partition index in the high bits, position in
+    the low bits). The numbered rows are checkpointed once. Partition sizes are
+    prefix-summed into offsets, a table with one row per partition, which is what makes
+    its broadcast safe. ``order`` must be a total order
+    (end it with a unique column) for ranks to be reproducible.
+    """
+    from txrisk.sources.workspace import materialize
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Checkpointed once, so the partition sizes and the rows come from the same ranges
+    # (range bounds are sampled, and a recomputation could draw different ones).
+    numbered = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()))
+    local = numbered.withColumns(
+        {
+            "__pid": F.shiftright(F.col("__mid"), POSITION_BITS),
+            "__pos": F.col("__mid").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)),
+        }
+    )
+    sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    out = local.join(F.broadcast(offsets), "__pid", "inner")
+    return out.withColumn(name, (F.col("__off") + F.col("__pos") + 1)).drop("__mid", "__pid", "__pos", "__off")
