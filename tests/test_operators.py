@@ -250,3 +250,31 @@ def test_global_rank_matches_python_sort(spark):
     got = {r["id"]: r["rank"] for r in ranked.collect()}
     want = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(want)}
+
+
+def test_payload_parsing_edge_cases(spark):
+    from txrisk.operators.payloads import media_type, parse_json, parse_xml
+
+    # Made-up session payloads for the test, including deliberately broken bodies.
+    good_json = '{"device": {"os": "ios", "os_version": "9.6", "model": "Mira Ü2", "rooted": true, "fingerprint": "f1"}, "geo": null, "network": {"ip": "10.0.0.1", "asn": 65001}, "pages": 3, "duration_ms": 1200}'
+    rows = [
+        (1, "APPLICATION/JSON; charset=utf-8", good_json),
+        (2, "application/json", good_json[:40]),
+        (3, "application/json", "[1, 2]"),
+        (4, "text/xml", '<session id="s"><device os="linux" version="1.0" rooted="false"><model>Ōra X</model></device><geo lat="1.5" lon="-2.5"/><network ip="10.0.0.2"/><ua>agent</ua><pages>4</pages></session>'),
+        (5, "Application/XML", '<visit><device os="linux"/></visit>'),
+        (6, "application/xml", '<session id="t"><device os="mac"'),
+    ]
+    df = spark.createDataFrame(rows, "payload_id long, content_type string, body string")
+    assert [r["m"] for r in df.select(media_type("content_type").alias("m")).orderBy("payload_id").collect()] == [
+        "application/json", "application/json", "application/json", "text/xml", "application/xml", "application/xml"
+    ]
+    j = {r["payload_id"]: r for r in parse_json(df.where("payload_id <= 3")).collect()}
+    assert j[1]["parse_ok"] and j[1]["model"] == "Mira Ü2" and j[1]["rooted"] is True
+    assert j[1]["lat"] is None and j[1]["asn"] == 65001 and j[1]["pages"] == 3
+    assert not j[2]["parse_ok"] and j[2]["os"] is None
+    assert not j[3]["parse_ok"]
+    x = {r["payload_id"]: r for r in parse_xml(df.where("payload_id >= 4")).collect()}
+    assert x[4]["parse_ok"] and x[4]["model"] == "Ōra X" and x[4]["lat"] == 1.5 and x[4]["rooted"] is False
+    assert x[4]["fingerprint"] is None and x[4]["pages"] == 4 and x[4]["user_agent"] == "agent"
+    assert not x[5]["parse_ok"] and not x[6]["parse_ok"] and x[6]["os"] is None
