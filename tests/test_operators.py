@@ -278,3 +278,23 @@ def test_payload_parsing_edge_cases(spark):
     assert x[4]["parse_ok"] and x[4]["model"] == "Ōra X" and x[4]["lat"] == 1.5 and x[4]["rooted"] is False
     assert x[4]["fingerprint"] is None and x[4]["pages"] == 4 and x[4]["user_agent"] == "agent"
     assert not x[5]["parse_ok"] and not x[6]["parse_ok"] and x[6]["os"] is None
+
+
+def test_classification_report_and_log_loss_by_hand(spark):
+    import math
+
+    df = scored(spark, TIES)
+    counts = metrics.confusion_counts(df, (), "label", F.col("score") > 0.5)
+    rep = {r["label"]: r for r in metrics.classification_report(counts).collect()}
+    # Class 1: tp 2, fp 1, fn 1 -> 2/3 each; class 0: tn 4, fn 1, fp 1 -> 4/5 each.
+    assert rep["1"]["precision"] == pytest.approx(2 / 3) and rep["1"]["support"] == 3
+    assert rep["0"]["recall"] == pytest.approx(4 / 5) and rep["0"]["support"] == 5
+    assert rep["accuracy"]["f1"] == pytest.approx(6 / 8) and rep["accuracy"]["precision"] is None
+    assert rep["macro avg"]["f1"] == pytest.approx((2 / 3 + 4 / 5) / 2)
+    assert rep["weighted avg"]["recall"] == pytest.approx((3 * 2 / 3 + 5 * 4 / 5) / 8)
+    ll = metrics.log_loss(df, (), "label", "score").first()
+    want = -sum(math.log(s) if y == 1 else math.log(1 - s) for s, y in TIES) / len(TIES)
+    assert ll["n"] == 8 and ll["log_loss"] == pytest.approx(want)
+    clipped = metrics.log_loss(scored(spark, [(1.0, 0), (0.0, 1)]), (), "label", "score").first()
+    eps = 1e-15
+    assert clipped["log_loss"] == pytest.approx((-math.log(1 - (1 - eps)) - math.log(eps)) / 2)
