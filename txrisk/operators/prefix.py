@@ -75,19 +75,21 @@ def quantile_buckets(
     ).drop("__edges")
 
 
-def value_counts_with_rank(
-    df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64
-) -> DataFrame:
-    """Distinct non-null values per key with ``cnt`` and ``cum`` (rows at or below the value)
-    and ``n`` (non-null rows of the key). The value counts are checkpointed once."""
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-null values per key with their counts ``cnt``, checkpointed once: the
+    counts feed several consumers (edges, slice totals, the window, key sizes)."""
     from txrisk.sources.workspace import materialize
 
     keys = list(keys)
-    # Distinct values with their counts feed four consumers (edges, slice totals, the
-    # window and the key sizes); one checkpoint keeps the input to a single pass.
-    vc = materialize(
+    return materialize(
         df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def rank_counts(vc: DataFrame, keys: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
+    """Adds ``cum`` (rows at or below the value) and ``n`` (rows of the key) to a table of
+    distinct values with counts ``cnt``."""
+    keys = list(keys)
     vb = quantile_buckets(vc, keys, value, buckets)
     cum = running_totals(vb, keys, "__bucket", [F.col(value)], {"cum": F.col("cnt")})
     n = vc.groupBy(*keys).agg(F.sum("cnt").alias("n")) if keys else vc.agg(F.sum("cnt").alias("n"))
@@ -95,23 +97,19 @@ def value_counts_with_rank(
     return out.drop("__bucket")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Mapping[str, float],
-    keys: Sequence[str] = (),
-    buckets: int = 64,
+def value_counts_with_rank(
+    df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64
 ) -> DataFrame:
-    """Exact quantiles by linear interpolation between order statistics, per key.
+    """Distinct non-null values per key with ``cnt`` and ``cum`` (rows at or below the value)
+    and ``n`` (non-null rows of the key). The value counts are checkpointed once."""
+    return rank_counts(value_counts(df, keys, value), keys, value, buckets)
 
-    For ``n`` values and probability ``p`` the result is at 0-based rank ``h = (n-1)p``:
-    ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])`` (the definition of
-    ``percentile``). Only the distinct values with their counts are ranked, with the
-    skew-safe running totals above; each value row then checks which target ranks it
-    covers. Returns one row per key with one column per entry of ``probs``.
-    """
+
+def quantiles_from_ranked(
+    ranked: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Interpolated quantiles (see :func:`exact_quantiles`) from :func:`rank_counts` output."""
     keys = list(keys)
-    ranked = value_counts_with_rank(df, keys, value, buckets)
     names = list(probs)
     targets = []
     for name in names:
@@ -150,6 +148,25 @@ def exact_quantiles(
     return grouped.agg(*[F.max(F.when(F.col("q") == n, F.col("qv"))).alias(n) for n in names])
 
 
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Mapping[str, float],
+    keys: Sequence[str] = (),
+    buckets: int = 64,
+) -> DataFrame:
+    """Exact quantiles by linear interpolation between order statistics, per key.
+
+    For ``n`` values and probability ``p`` the result is at 0-based rank ``h = (n-1)p``:
+    ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])`` (the definition of
+    ``percentile``). Only the distinct values with their counts are ranked, with the
+    skew-safe running totals above; each value row then checks which target ranks it
+    covers. Returns one row per key with one column per entry of ``probs``.
+    """
+    ranked = value_counts_with_rank(df, keys, value, buckets)
+    return quantiles_from_ranked(ranked, value, probs, keys)
+
+
 def smallest_at_share(
     df: DataFrame,
     value: str,
