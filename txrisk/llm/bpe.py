@@ -24,9 +24,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from txrisk.llm.common import read, steps
+from txrisk.llm.common import read, steps, with_fields
 
 #: White space as the vocabulary's own pattern sees it (the Unicode property).
 SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, *range(0x2000, 0x200B))))
@@ -197,8 +196,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                     [*part.columns, lists, encoder.decode(lists)], schema=pa.schema([*part.schema, *added])
                 )
 
-    schema = docs.schema.add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", "string")
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, with_fields(docs, token_ids="array<int>", decoded="string"))
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txrisk.sources.workspace import run_dir
 
@@ -37,6 +38,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_fields(df: DataFrame, **types: str) -> T.StructType:
+    """The schema of ``df`` followed by new nullable fields."""
+    return T.StructType([*df.schema.fields, *(T.StructField(n, T.DataType.fromDDL(t), True) for n, t in types.items())])
+
+
 def steps(batch: pa.RecordBatch, column: str = "text", limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of an Arrow batch that hold at most ``limit`` bytes of text, or one row."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

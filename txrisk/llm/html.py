@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import read, steps
+from txrisk.llm.common import read, steps, with_fields
 
 #: Frequent function words of the languages the rules cover.
 STOP_WORDS = frozenset(
@@ -168,7 +168,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 rest = part.drop_columns(["html"])
                 yield pa.RecordBatch.from_arrays([*rest.columns, texts], names=[*rest.schema.names, "text"])
 
-    return pages.mapInArrow(run, pages.drop("html").schema.add("text", "string"))
+    return pages.mapInArrow(run, with_fields(pages.drop("html"), text="string"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

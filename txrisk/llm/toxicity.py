@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import read, steps
+from txrisk.llm.common import read, steps, with_fields
 
 #: Widest stretch of a subsequence, and the weight that each further character costs.
 SPAN, DECAY = 6, 0.7
@@ -253,7 +253,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                 scores = shared.value.probability(scorer.worst([t or "" for t in part.column("text").to_pylist()]))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*part.schema.names, "score"])
 
-    return docs.mapInArrow(run, docs.schema.add("score", "double"))
+    return docs.mapInArrow(run, with_fields(docs, score="double"))
 
 
 def held_out() -> Column:
