@@ -42,7 +42,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         )
         # Stored, so that the numbers of the groups stay the same when a task is repeated.
         groups = stored(groups, "copy-groups")
-        split = rows.join(groups, ["_group", "_digit"], "left")
+        # The number of groups has no bound, so they are never sent to every task.
+        split = rows.join(groups.hint("merge"), ["_group", "_digit"], "left")
         open_ = F.coalesce(F.col("_left"), F.lit(0)) > width
         if groups.where(F.col("_left") > width).isEmpty():
             done.append(split)

@@ -51,26 +51,32 @@ def neighbours(rows: DataFrame, keys: list[str], job: str) -> DataFrame:
 
     ``rows`` has ``keys``, ``doc_id`` and ``at``, all whole numbers. The order is global:
     rows are range-partitioned by all columns, so a key that very many rows share spreads
-    over tasks and still yields one pair per row. Pairs within one document are left out.
+    over tasks and still yields no more than two pairs per row. Pairs within one document are left out.
     Columns: ``a``, ``a_at``, ``b``, ``b_at`` and the keys.
     """
     order = [*keys, "doc_id", "at"]
     names = [*keys, "a", "a_at", "b", "b_at", "edge"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, started = None, False
+        first = last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = np.stack([batch.column(c).to_numpy() for c in order])
-            if not started:
-                yield pairs(table[:, :1], table[:, :1], 1)
-            else:
-                table = np.hstack([last, table])
-            same = (table[: len(keys), 1:] == table[: len(keys), :-1]).all(axis=0) & (table[-2, 1:] != table[-2, :-1])
-            yield pairs(table[:, :-1][:, same], table[:, 1:][:, same], 0)
-            last, started = table[:, -1:], True
-        if started:
+            if last is None:
+                first = last = table[:, :1]
+                yield pairs(first, first, 1)
+            table = np.hstack([first, last, table])
+            same_key = (table[: len(keys), 2:] == table[: len(keys), 1:-1]).all(axis=0)
+            same_doc = same_key & (table[-2, 2:] == table[-2, 1:-1])
+            # Where a document's rows of one key begin; the carried row stands for earlier ones.
+            begins = np.maximum.accumulate(np.concatenate([[0, 0], np.where(same_doc, 0, np.arange(2, table.shape[1]))]))
+            to = np.flatnonzero(same_key & ~same_doc) + 2
+            # A text can repeat a passage itself, so its first and its last place both count.
+            yield pairs(table[:, to - 1], table[:, to], 0)
+            yield pairs(table[:, begins[to - 1]], table[:, to], 0)
+            first, last = table[:, begins[-1:]], table[:, -1:]
+        if last is not None:
             yield pairs(last, last, 1)
 
     def pairs(left: np.ndarray, right: np.ndarray, edge: int) -> pa.RecordBatch:
