@@ -108,7 +108,7 @@ def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def line_key(line: Column) -> Column:
     """What makes two lines the same: ASCII white space stripped at both ends, A-Z lower-cased."""
-    bare = F.regexp_replace(line, r"\A[\x20\x09-\x0D]+|(?<![\x20\x09-\x0D])[\x20\x09-\x0D]+\z", "")
+    bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
     return F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
