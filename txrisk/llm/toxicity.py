@@ -75,9 +75,11 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, flo
             yield word[first], code, DECAY**stretch
 
 
-def kernel_sums(words: list[str], weights: np.ndarray) -> np.ndarray:
+def kernel_sums(words: list[str], weights: np.ndarray, step: int = 20_000) -> np.ndarray:
     """Sum of ``weights`` (one or more columns per subsequence) over each word, the word's own
-    vector scaled to unit length."""
+    vector scaled to unit length. Works on ``step`` words at a time."""
+    if len(words) > step:
+        return np.vstack([kernel_sums(words[i : i + step], weights) for i in range(0, len(words), step)])
     total, size = np.zeros((len(words), weights.shape[1])), np.zeros(len(words))
     for word, code, weight in subsequences(words):
         for column in range(weights.shape[1]):
@@ -218,7 +220,7 @@ class Scorer:
         return np.array([max(map(known.__getitem__, words), default=0.0) for words in split])
 
 
-def fit_on_tables(docs: DataFrame, labels: DataFrame, most_rows: int = 8000, most_chars: int = 20_000) -> Model:
+def fit_on_tables(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_chars: int = 8000) -> Model:
     """Fits on at most ``most_rows`` labelled documents of up to ``most_chars`` characters,
     at most a quarter of them toxic, chosen by a hash of their id."""
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
