@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.text import clean_upper
+from txrisk.functions.text import strip_ws
 from txrisk.functions.time import utc_date, utc_dayofweek, utc_hour, utc_month
 from txrisk.operators import history
 from txrisk.operators.enrich import account_age_days, enrich, join_entity_summary
@@ -95,9 +95,9 @@ FROM p LEFT JOIN merchants m USING (merchant_id)
 
 ENRICH_WITH_ACCOUNT_SQL = PAYMENTS_ONCE_SQL + """
 , j AS (
-  SELECT p.transaction_id, p.user_id, nullif(upper(trim(a.home_country)), '') AS home_country,
+  SELECT p.transaction_id, p.user_id, upper(trim(a.home_country)) AS home_country,
          a.segment, a.kyc_level, p."timestamp", a.created_at,
-         nullif(upper(trim(p.location_country)), '') AS ctry
+         upper(trim(p.location_country)) AS ctry
   FROM p LEFT JOIN accounts a USING (user_id)
 )
 SELECT transaction_id, user_id, home_country, segment, kyc_level,
@@ -215,7 +215,7 @@ def enrich_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     a = tables.accounts(spark, tables_dir).select(
         "user_id",
-        clean_upper("home_country").alias("home_country"),
+        F.upper(strip_ws("home_country")).alias("home_country"),
         "segment",
         "kyc_level",
         "created_at",
@@ -228,7 +228,7 @@ def enrich_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:
         "segment",
         "kyc_level",
         account_age_days("timestamp", "created_at").alias("account_age_days"),
-        (clean_upper("location_country") != F.col("home_country")).alias("is_foreign"),
+        (F.upper(strip_ws("location_country")) != F.col("home_country")).alias("is_foreign"),
     )
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,18 +90,25 @@ def train_and_save(
 def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains the class-weighted boosted trees, evaluates on held-out rows and saves the
     preprocessing, classifier and pipeline; returns the one-row evaluation."""
-    return train_and_save(spark, tables_dir, run_dir(spark, "fraud_model"))
+    return train_and_save(spark, tables_dir, fraud_model_dir(spark, tables_dir))
+
+
+def fraud_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model of these tables is saved and where scoring finds it."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/txrisk/models/fraud-{tag}"
 
 
 def fraud_pipeline_path(spark: SparkSession, tables_dir: str) -> str:
-    """The saved scoring pipeline for these tables; trained and saved on first use."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    out_dir = f"{shared_root(spark)}/txrisk/models/fraud-{tag}"
-    path = f"{out_dir}/pipeline"
+    """The pipeline that :func:`train_fraud_model` saved for these tables; it is trained now
+    only if none was ever saved. An unreadable model is an error, never a reason to retrain."""
+    path = f"{fraud_model_dir(spark, tables_dir)}/pipeline"
     try:
-        PipelineModel.load(path)
-    except Exception:
-        train_and_save(spark, tables_dir, out_dir)
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        train_fraud_model(spark, tables_dir)
     return path
 
 

@@ -22,9 +22,10 @@ FIELDS = [
 TEXT_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in FIELDS] + [T.StructField("_corrupt_record", T.StringType())]
 )
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
-DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-LABEL = r"^[01]$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
+#: A number in decimal notation; bare JSON numbers that are very large or small are handed on with an exponent.
+DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)(E-?\d+)?\z"
+LABEL = r"\A[01]\z"
 
 
 def _blank_to_null(c: Column) -> Column:

@@ -28,7 +28,7 @@ def exact_glob(path: str) -> str:
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

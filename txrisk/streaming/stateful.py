@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +41,9 @@ class FirstDeliveryDeduplicator:
     def _previous_state(self, spark, batch_id: int) -> DataFrame | None:
         try:
             versions = spark.read.parquet(f"{self.root}/state").select("v").distinct()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         older = [r["v"] for r in versions.where(F.col("v") < batch_id).collect()]
         if not older:
