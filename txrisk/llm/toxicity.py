@@ -90,11 +90,12 @@ def kernel_sums(words: list[str], weights: np.ndarray, step: int = 20_000) -> np
 
 def subsequence_vectors(words: list[str]) -> np.ndarray:
     """The kernel's feature vectors of a few words, one column each, of about unit length."""
-    table, size = np.zeros((CLASSES**3, len(words))), np.zeros(len(words))
+    table, size = np.zeros((CLASSES**3, len(words)), np.float32), np.zeros(len(words))
     for word, code, weight in subsequences(words):
         np.add.at(table, (code, word), weight)
         size += np.bincount(word, minlength=len(words)) * weight**2
-    return table / np.sqrt(np.maximum(size, 1e-9))
+    table /= np.sqrt(np.maximum(size, 1e-9)).astype(np.float32)
+    return table
 
 
 @dataclass
@@ -183,14 +184,14 @@ def fit(texts: list[str], labels: list[int], landmarks: int = 200, ordinary: int
         chosen = insults[: landmarks // 2]
         chosen += others[:: max(1, len(others) // (landmarks - len(chosen)))][: landmarks - len(chosen)]
         vectors = subsequence_vectors(chosen)
-        values, axes = np.linalg.eigh(vectors.T @ vectors)
+        values, axes = np.linalg.eigh((vectors.T @ vectors).astype(np.float64))
         whitening = axes / np.sqrt(np.maximum(values, 1e-6))
         sample = [*insults, *others]
         x = kernel_sums(sample, vectors) @ whitening
         y = np.where(np.arange(len(sample)) < len(insults), 1.0, -1.0)
         cost = np.where(y > 0, len(others) / len(insults), 1.0)
         w = separate(x, y, cost)
-        model = Model((vectors @ (whitening @ w[:-1]))[:, None], 1.0, 0.0)
+        model = Model((vectors @ (whitening @ w[:-1]).astype(np.float32))[:, None], 1.0, 0.0)
         # Ordinary words that the machine still takes for insults join the next sample.
         pool = sorted(counts)
         scores = kernel_sums(pool, model.weights)[:, 0]
