@@ -82,7 +82,8 @@ def test_perfect_hash_is_minimal(count):
     assert sorted(index.slots(keys).tolist()) == list(range(count))
 
 
-def test_near_duplicates_equal_brute_force(spark, odd, documents):
+def near_groups(documents):
+    """Rows (id, set size, smallest linked id) by comparing every document with all that share a shingle."""
     sets, holders = [], collections.defaultdict(list)
     parent = list(range(len(documents)))
 
@@ -103,9 +104,28 @@ def test_near_duplicates_equal_brute_force(spark, odd, documents):
     for number, (doc, _) in enumerate(documents):
         if doc is not None and doc == doc:
             names[root(number)] = min(names.get(root(number), doc), doc)
-    want = collections.Counter((str(d), len(s), names.get(root(n)) if s else d) for n, ((d, _), s) in enumerate(zip(documents, sets)))
+    return collections.Counter((str(d), len(s), names.get(root(n)) if s else d) for n, ((d, _), s) in enumerate(zip(documents, sets)))
+
+
+def test_near_duplicates_equal_brute_force(spark, odd, documents):
     got = collections.Counter((str(r.doc_id), r.n_shingles, r.component_id) for r in near.near_duplicate_groups(spark, odd).collect())
-    assert got == want
+    assert got == near_groups(documents)
+
+
+def test_edited_copies_around_the_threshold_are_linked_exactly(spark):
+    # Made-up texts: edits of one original, which is missing itself, and second edits of those.
+    random.seed(3)
+    original, rows = [f"w{i}" for i in range(200)], []
+    for number in range(300):
+        source = random.choice(rows)[1].split() if number % 3 == 0 and rows else original
+        text = list(source[: random.choice((200, 190, 170))])
+        for place in random.sample(range(len(text)), random.randint(1, 14)):
+            text[place] = f"x{random.randint(0, 400)}"
+        rows.append((number, " ".join(text)))
+    want = near_groups(rows)
+    assert 20 < len({c for _, _, c in want}) < 280
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert collections.Counter((str(r.doc_id), r.n_shingles, r.component_id) for r in near.near_duplicates(docs).collect()) == want
 
 
 def test_components_of_a_long_chain(spark):

@@ -7,10 +7,13 @@ the sets overlap.
 
 1. Sets that are identical form one class; everything below works on classes.
 2. Bands of registers put similar classes into common buckets.
-3. In every bucket, each class is compared with the bucket's smallest one. A link is first
-   estimated from both sketches by maximum likelihood and then confirmed on the full sets.
-4. Buckets whose classes are still in different components are compared pair by pair between
-   components, so no link depends on the choice made in step 3.
+3. In every bucket, each class is compared with the most central one, which shares buckets with
+   the most others. A link is first estimated from both sketches by maximum likelihood and then
+   confirmed on the full sets.
+4. In buckets whose classes are still in different components, pairs between components are
+   compared too, so no link depends on the choice made in step 3. Heavily edited copies of one
+   text fill such buckets without being linked; most of their pairs are ruled out beforehand,
+   as the shingles that a class shares with any other bound its similarity to each of them.
 """
 
 from __future__ import annotations
@@ -155,6 +158,53 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``own``, the number of its shingles that no other set has, where there are any."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id, shingles in zip(batch.column("set_id"), batch.column("shingles")):
+                hashes = np.frombuffer(shingles.as_buffer(), np.int64)
+                ids = np.full(len(hashes), set_id.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], names=["set_id", "shingle"])
+
+    rows = sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long")
+    single = rows.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets")).where("sets = 1")
+    return single.groupBy("set_id").agg(F.count("*").alias("own"))
+
+
+def open_pairs(placed: DataFrame, groups: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a bucket, are in different components and may reach the threshold.
+
+    Two sets have at most as many shingles in common as either shares with any other open set,
+    which bounds their similarity from above. A pair comes from the first bucket it shares.
+    """
+    percent = round(threshold * 100)
+    named = placed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "bucket", "set_id", F.coalesce("component", "set_id").alias("component")
+    )
+    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    named = stored(named.join(mixed.select("bucket"), "bucket"), "open-buckets")
+    members = named.groupBy("set_id").agg(F.sort_array(F.collect_list("bucket")).alias("places"))
+    own = own_shingles(sets.join(members, "set_id", "left_semi"))
+    members = (
+        members.join(classes.select("set_id", "n_shingles"), "set_id")
+        .join(own, "set_id", "left")
+        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+        .where(F.col("common") * 100 >= F.col("n_shingles") * percent)
+    )
+    named = stored(named.join(members.drop("own"), "set_id"), "open-classes")
+    a, b = named.alias("a"), named.alias("b")
+    common = F.least("a.common", "b.common")
+    return a.join(
+        b,
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.component") < F.col("b.component"))
+        & (common * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - common) * percent)
+        & (F.array_intersect("a.places", "b.places")[0] == F.col("a.bucket")),
+    ).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Groups of similar documents: ``doc_id``, ``n_shingles``, ``component_id``, one row per row.
 
@@ -172,28 +222,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         "set-classes",
     )
     placed = buckets(classes)
-    leaders = placed.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    placed = stored(placed.join(leaders, "bucket"), "buckets")
-
-    # The leader that shares most buckets with a class is its best chance of a first link.
-    shared = placed.where("set_id <> leader").groupBy("set_id", "leader").count()
-    first = shared.groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
-    first = first.select(F.col("set_id").alias("a"), F.col("best.leader").alias("b"))
-    wanted = classes.join(placed.select("set_id").distinct(), "set_id", "left_semi")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    placed = stored(placed.join(shared, "bucket"), "buckets")
+
+    # The original of many edited copies is closer to them than they are to each other.
+    weights = placed.groupBy("set_id").agg(F.sum("size").alias("weight"))
+    leaders = placed.join(weights, "set_id").groupBy("bucket").agg(F.max(F.struct("weight", "set_id")).alias("top"))
+    first = placed.join(leaders, "bucket").select(F.col("set_id").alias("a"), F.col("top.set_id").alias("b")).where("a <> b").distinct()
+    wanted = classes.join(weights, "set_id", "left_semi")
     sets = stored(full_sets(docs, wanted.select("set_id", "doc_id", "text_hash")), "shingle-sets")
     links = stored(confirmed(likely(first, classes, threshold), sets, threshold), "links")
-    groups = components(links)
 
-    # Whatever shares a bucket but no component yet is compared pair by pair.
-    named = placed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "bucket", "set_id", F.coalesce("component", "set_id").alias("component")
-    )
-    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    named = stored(named.join(mixed.select("bucket"), "bucket"), "open-buckets")
-    other = named.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    pairs = named.withColumnRenamed("set_id", "a").join(other, "bucket").where("component < other").select("a", "b").distinct()
+    groups = components(links)
+    pairs = open_pairs(placed, groups, classes, sets, threshold)
     more = confirmed(likely(pairs, classes, threshold), sets, threshold)
-    groups = components(links.unionByName(more))
+    groups = components(groups.toDF("a", "b").unionByName(more))
 
     labelled = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
