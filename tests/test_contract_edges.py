@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from txrisk.operators import payloads
 from txrisk.plans import exploration, modeling
-from txrisk.sources import landing
+from txrisk.sources import files, landing
 
 
 def test_xml_text_keeps_its_spaces(spark):
@@ -35,3 +37,30 @@ def test_scoring_uses_the_saved_model_and_leaves_it_unchanged(spark, sf0001):
     scored = modeling.batch_score_payments(spark, sf0001)
     assert scored.where("fraud_probability is not null").count() > 0
     assert [r.value for r in spark.read.text(f"{path}/metadata").collect()] == saved
+
+
+def test_json_fields_are_converted_on_their_own(spark):
+    # Made-up bodies, several of them broken on purpose.
+    bodies = {
+        '\n{"pages": 3, "geo": {"lat": 1.5, "accuracy_m": "bad"}, "network": {"asn": "x"}} ': (True, 3, 1.5, None),
+        '{"pages": 3} x': (False, None, None, None),
+        '{"pages": 3}, {"pages": 4}': (False, None, None, None),
+        '{"pages": 3}, null': (False, None, None, None),
+        "{'pages': 3}": (False, None, None, None),
+        '[{"pages": 3}]': (False, None, None, None),
+        "": (False, None, None, None),
+        '{"geo": null, "network": {"asn": 7}}': (True, None, None, 7),
+        "{}": (True, None, None, None),
+    }
+    rows = payloads.parse_json(spark.createDataFrame([(b,) for b in [*bodies, None]], "body string")).collect()
+    assert {r.body: (r.parse_ok, r.pages, r.lat, r.asn) for r in rows} == {**bodies, None: (False, None, None, None)}
+
+
+def test_text_formats_keep_every_value(spark, tmp_path):
+    texts = [None, "", " a ", 'say "hi", ok', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "\u6f22\U0001f642", "007", "null", "#x", "'"]
+    rows = [(t, 0.1 + i, datetime.datetime(2026, 5, 1, 1, 2, 3, i + 1), t) for i, t in enumerate(texts)] + [(None, None, None, None)]
+    df = spark.createDataFrame(rows, "a string, b double, t timestamp, z string")
+    want = sorted(map(str, df.collect()))
+    for write, read in ((files.write_csv, files.read_csv), (files.write_json, files.read_json)):
+        path = write(df, str(tmp_path / write.__name__))
+        assert sorted(map(str, read(spark, path, df.schema, "FAILFAST").collect())) == want

@@ -33,18 +33,6 @@ def label_per_transaction(
     return payments.groupBy(key).agg(F.min_by(label, "ingested_at").alias(label))
 
 
-def deduplicate(
-    df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Drops repeated rows; with ``order_by`` the first row in that order survives."""
-    if order_by:
-        if not keys or len(keys) != 1:
-            w = Window.partitionBy(*(keys or df.columns)).orderBy(*order_by)
-            return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-        return first_delivery(df, keys[0], order_by)
-    return df.dropDuplicates(list(keys) if keys else None)
-
-
 class MissingColumnsError(ValueError):
     """Raised when a table lacks columns its declared schema requires."""
 
@@ -83,47 +71,6 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.na.drop(how="any", subset=list(cols))
 
 
-def impute_with(df: DataFrame, col: str, value: Column, out: str, flag: str) -> DataFrame:
-    """Replaces nulls in ``col`` by ``value`` and records which rows were filled."""
-    return df.withColumns(
-        {out: F.coalesce(F.col(col), value), flag: F.col(col).isNull()}
-    )
-
-
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One-row table with the exact (interpolated) median of the non-null values."""
-    return df.agg(F.percentile(F.col(col), 0.5).alias("median"))
-
-
-def iqr_fences(
-    df: DataFrame, value: str, by: Sequence[str], k: float = 1.5
-) -> DataFrame:
-    """Per group: q1, q3 (linear interpolation) and the fences q1 - k*iqr, q3 + k*iqr."""
-    stats = df.groupBy(*by).agg(
-        F.percentile(F.col(value), 0.25).alias("q1"),
-        F.percentile(F.col(value), 0.75).alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    return stats.withColumns(
-        {"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr}
-    )
-
-
-def flag_iqr_outliers(
-    df: DataFrame, value: str, by: Sequence[str], k: float = 1.5
-) -> DataFrame:
-    """Adds q1, q3, lower, upper and ``is_outlier`` per group of ``by``.
-
-    The fences are a small per-group table joined back on the group keys.
-    """
-    fences = iqr_fences(df, value, by, k)
-    out = df.join(fences, list(by), "left")
-    v = F.col(value)
-    return out.withColumn(
-        "is_outlier", F.when(v.isNotNull(), (v < F.col("lower")) | (v > F.col("upper")))
-    )
-
-
 def category_or_unknown(c: Column) -> Column:
     return F.coalesce(clean_lower(c), F.lit("unknown"))
 

@@ -51,7 +51,8 @@ def rank_within_class(df: DataFrame, label: str, key: str, seed: int) -> DataFra
         ranked_in, [label], "__b", [F.col("__h"), F.col(key)], {"class_rank": F.lit(1).cast("long")}
     )
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("class_size"))
-    return ranked.join(sizes, label, "inner").drop("__h", "__b")
+    # One row per class, and a label has a handful of classes: rows need not move to meet it.
+    return ranked.join(F.broadcast(sizes), label, "inner").drop("__h", "__b")
 
 
 def round_half_up(fraction: float, n: Column) -> Column:

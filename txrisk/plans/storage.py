@@ -57,7 +57,7 @@ WHERE CAST(timezone('UTC', "timestamp") AS DATE) BETWEEN DATE '2026-05-10' AND D
 """
 
 AVRO_ROUND_TRIP_CHANGES_SQL = "SELECT * FROM account_updates"
-ORC_ROUND_TRIP_PAYMENTS_SQL = "SELECT * FROM payments"
+STORED_PAYMENTS_SQL = "SELECT * FROM payments"
 
 INGEST_COLUMNS = [*landing.FIELDS, "event_date", "source_file"]
 
@@ -107,3 +107,17 @@ def orc_round_trip_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'orc')}/payments"
     files.write_orc(tables.payments(spark, tables_dir), path)
     return files.read_orc(spark, path, tables.PAYMENTS)
+
+
+def csv_round_trip_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments written as CSV with a header line and read back unchanged."""
+    path = f"{run_dir(spark, 'csv')}/payments"
+    files.write_csv(tables.payments(spark, tables_dir), path)
+    return files.read_csv(spark, path, tables.PAYMENTS, mode="FAILFAST")
+
+
+def json_round_trip_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments written as JSON lines and read back unchanged."""
+    path = f"{run_dir(spark, 'json')}/payments"
+    files.write_json(tables.payments(spark, tables_dir), path)
+    return files.read_json(spark, path, tables.PAYMENTS, mode="FAILFAST")

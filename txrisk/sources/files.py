@@ -46,32 +46,46 @@ def read_avro(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.format(AVRO_FORMAT).schema(schema).load(path)
 
 
+#: CSV that keeps every text: quotes are doubled, spaces and backslashes stay as they are.
+EXACT_CSV = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": MICROSECOND_TIMESTAMP,
+}
+#: Stands for an absent value while a CSV file is read; it never occurs as text.
+ABSENT = "\x00absent\x00"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("timestampFormat", MICROSECOND_TIMESTAMP)
-        .csv(path)
-    )
+    """CSV with a header line; a null is written as nothing and an empty text as ``""``."""
+    df.write.mode(mode).options(**EXACT_CSV).csv(path)
     return path
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE"
 ) -> DataFrame:
-    """Headed CSV with a declared schema; ``mode`` is PERMISSIVE, DROPMALFORMED or FAILFAST."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", mode)
-        .option("timestampFormat", MICROSECOND_TIMESTAMP)
-        .csv(path)
-    )
+    """Headed CSV with a declared schema; ``mode`` is PERMISSIVE, DROPMALFORMED or FAILFAST.
+
+    Texts may hold line breaks, so a file is read by one task; large tables come as many files.
+    """
+    return spark.read.schema(schema).options(**EXACT_CSV, mode=mode, multiLine=True, nullValue=ABSENT).csv(path)
+
+
+def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """One JSON object per line; null fields are left out."""
+    df.write.mode(mode).option("timestampFormat", MICROSECOND_TIMESTAMP).json(path)
+    return path
 
 
 def read_json(
     spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE"
 ) -> DataFrame:
+    """JSON lines with a declared schema."""
     return (
         spark.read.schema(schema)
         .option("mode", mode)
