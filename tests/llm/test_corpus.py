@@ -210,6 +210,12 @@ def test_certain_spans_equal_brute_force(spark):
             assert [(s.start, s.stop) for s in found[doc][kind]] == want
 
 
+def test_addresses_with_zero_parts(spark):
+    texts = ["10.0.0.1", "0.0.0.0", "00.1.2.3", "127.0.0.1", "192.168.000.7", "0256.0.0.1", "10.0.0.999"]
+    rows = pii.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {texts[r.doc_id] for r in rows if [(s.start, s.stop) for s in r.ip] == [(0, len(texts[r.doc_id]))]} == set(texts[:5])
+
+
 def test_odd_rows_and_empty_tables(awkward):
     assert lines.drop_shared_lines(awkward, min_docs=3).count() == awkward.count()
     groups = near.near_duplicates(awkward).collect()
