@@ -161,6 +161,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontaminate.drop_contaminated(docs, items).count() == 3
 
 
+def test_an_item_is_compared_at_every_place_that_a_piece_suggests():
+    item = "the quick brown fox jumps over the lazy dog and then runs home to sleep in the sun"
+    searcher = decontaminate.Searcher([(9, item)], 0.06)
+    assert [searcher.search(item[cut:]) for cut in (0, 1, 2, 4, 5)] == [{9: 0}, {9: 1}, {9: 2}, {9: 4}, {}]
+    # The first piece stands again in the middle, and only that place is free of edits.
+    parts = ["see the old man ", "who has a hat on", "see the old man ", "go up a big hill", " to find his dog"]
+    edited = "".join(part if i == 2 else part.replace("a", "q", 1).replace("his", "hxs") for i, part in enumerate(parts))
+    assert decontaminate.Searcher([(9, "".join(parts))], 0.06).search(f"so {edited}") == {9: 4}
+
+
 def test_page_text(spark):
     page = """<head><title>x</title></head><body><header><a href=/>Home</a> My site</header><div class="post"><h2>Title</h2>
     <p>This is the story of a man who was in the house when it was on fire, and what he did about it &amp; why.<p>Short one.</p></div>

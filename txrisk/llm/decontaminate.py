@@ -76,17 +76,19 @@ class Searcher:
         """Smallest distance of each item that occurs in ``text`` within its error budget."""
         text = plain(text)
         found: dict[int, int] = {}
-        searched: dict[int, int] = {}
+        searched: set[tuple[int, int]] = set()
         for end, places in self.automaton.iter(text) if len(self.automaton) else ():
             for at, piece_end in places:
                 number, item, edits, masks = self.items[at]
-                start = end + 1 - piece_end
-                # A window reaches ``edits`` beyond the item on both sides; hits of the same
-                # occurrence share it.
-                if found.get(number) == 0 or searched.get(at, -1) >= start:
+                # Hits of one occurrence start within ``edits`` of each other, so starts are
+                # taken in blocks of that size and each block is compared once. Its window holds
+                # every occurrence that a hit in the block can belong to.
+                block = (end + 1 - piece_end) // (edits + 1)
+                if found.get(number) == 0 or (at, block) in searched:
                     continue
-                searched[at] = start + edits
-                window = text[max(0, start - edits) : start + len(item) + 2 * edits]
+                searched.add((at, block))
+                first = block * (edits + 1)
+                window = text[max(0, first - edits) : first + len(item) + 2 * edits]
                 distance = 0 if item in window else best_distance(masks, len(item), window)
                 if distance <= edits:
                     found[number] = min(distance, found.get(number, distance))
