@@ -171,6 +171,13 @@ def test_an_item_is_compared_at_every_place_that_a_piece_suggests():
     assert decontaminate.Searcher([(9, "".join(parts))], 0.06).search(f"so {edited}") == {9: 4}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["He asked: What is  2+2? Four.", "what is 2+2", "what is 2+21?", "somewhat is 2+2?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 2+2"), (2, " "), (3, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.distance) for r in decontaminate.find_items(docs, items).collect()} == {(0, 1, 0), (1, 1, 0)}
+
+
 def test_page_text(spark):
     page = """<head><title>x</title></head><body><header><a href=/>Home</a> My site</header><div class="post"><h2>Title</h2>
     <p>This is the story of a man who was in the house when it was on fire, and what he did about it &amp; why.<p>Short one.</p></div>

@@ -3,7 +3,7 @@
 By the pigeonhole principle, an item that occurs with at most ``k`` edits leaves at least one
 of its ``k + 1`` pieces untouched. All pieces of all items are searched in one pass over a
 text; around each hit, Myers' bit-parallel algorithm computes the edit distance between the
-item and its best place in the text.
+item and its best place in the text. Short items have to stand literally, as whole words.
 """
 
 from __future__ import annotations
@@ -57,11 +57,18 @@ def best_distance(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether no word of ``text`` is cut at ``start`` or at ``stop``."""
+    return not any(0 < cut < len(text) and text[cut - 1].isalnum() and text[cut].isalnum() for cut in (start, stop))
+
+
 class Searcher:
     """Searches texts for the items of one block."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(number, item, int(len(item) * error_rate), place_masks(item)) for number, item in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int = 30):
+        budget = lambda item: int(len(item) * error_rate) if len(item) >= min_chars else 0
+        self.items = [(number, item, budget(item), place_masks(item)) for number, item in items]
+        self.min_chars = min_chars
         places: dict[str, list[tuple[int, int]]] = {}
         for at, (_, item, edits, _) in enumerate(self.items):
             for start, piece in pieces(item, edits):
@@ -80,6 +87,10 @@ class Searcher:
         for end, places in self.automaton.iter(text) if len(self.automaton) else ():
             for at, piece_end in places:
                 number, item, edits, masks = self.items[at]
+                if len(item) < self.min_chars:
+                    if whole_words(text, end + 1 - len(item), end + 1):
+                        found[number] = 0
+                    continue
                 # Hits of one occurrence start within ``edits`` of each other, so starts are
                 # taken in blocks of that size and each block is compared once. Its window holds
                 # every occurrence that a hit in the block can belong to.
@@ -100,14 +111,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06,
 
     An item counts as held if some place of the text is at most ``error_rate`` times the
     item's length edits away from it; case and the amount of white space don't matter. Items
-    shorter than ``min_chars`` after that clean-up, null and empty texts match nothing.
+    shorter than ``min_chars`` after that clean-up have to stand there without edits and as
+    whole words. Null and empty texts match nothing.
     Repeated documents each get their rows; repeated items are reported once.
     """
     blocks: list[list[tuple[int, str]]] = [[]]
     size = 0
     for row in benchmark.select("item_id", "text").where("text is not null and item_id is not null").distinct().toLocalIterator():
         item = plain(row["text"])
-        if len(item) < min_chars:
+        if not item:
             continue
         if size + len(item) > BLOCK_CHARS:
             blocks.append([])
@@ -119,7 +131,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06,
         items = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searcher = Searcher(items.value, error_rate)
+            searcher = Searcher(items.value, error_rate, min_chars)
             for batch in batches:
                 for part in steps(batch):
                     rows = [
