@@ -151,6 +151,15 @@ def test_repeated_passages_equal_brute_force(spark, odd, documents):
     assert want <= {r.a for r in similar} | {r.b for r in similar}
 
 
+def test_every_place_of_a_repeated_passage_is_linked(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(doc, " ".join(f"{passage} d{doc}n{i}" for i in range(count))) for doc, count in ((1, 4), (2, 3), (3, 5))]
+    found = suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    places = {(r.a, r.a_start) for r in found} | {(r.b, r.b_start) for r in found}
+    assert places == {(doc, 61 * i) for doc, count in ((1, 4), (2, 3), (3, 5)) for i in range(count)}
+    assert {r.n_words for r in found} == {60}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog and then runs home to sleep in the sun"
     edited = item.replace("quick", "quikc").upper()

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.common import stored
@@ -47,54 +48,70 @@ def room_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def neighbours(rows: DataFrame, keys: list[str], job: str) -> DataFrame:
-    """Pairs of rows that follow each other in sorted order and agree in ``keys``.
+    """Pairs of rows of neighbouring documents that agree in ``keys``.
 
-    ``rows`` has ``keys``, ``doc_id`` and ``at``, all whole numbers. The order is global:
-    rows are range-partitioned by all columns, so a key that very many rows share spreads
-    over tasks and still yields no more than two pairs per row. Pairs within one document are left out.
+    ``rows`` has ``keys``, ``doc_id`` and ``at``, all whole numbers. Under each key, every
+    place of a document is paired with the last place of the document before it by id and with
+    the first place of the one after it, so no place is left out and no row is in more than
+    two pairs of its own. The order is global: rows are range-partitioned by keys and document,
+    so a key that very many documents share spreads over tasks.
     Columns: ``a``, ``a_at``, ``b``, ``b_at`` and the keys.
     """
     order = [*keys, "doc_id", "at"]
-    names = [*keys, "a", "a_at", "b", "b_at", "edge"]
+    names = [*keys, "a", "a_at", "b", "b_at", "task"]
+    schema = ", ".join(f"{n} long" for n in names)
+
+    def batch_of(left: np.ndarray, right: np.ndarray, task: np.ndarray) -> pa.RecordBatch:
+        columns = [*right[: len(keys)], *left[len(keys) : len(order)], *right[len(keys) : len(order)], task]
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=names)
+
+    def pairs(table: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        """Pairs between the groups (places of one document and key) that ``bounds`` delimit."""
+        group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        at = np.arange(bounds[-1])
+        back, ahead = at[group > 0], at[(group < len(bounds) - 2) & (at + 1 < bounds[group + 1])]
+        left = np.concatenate([bounds[group[back]] - 1, ahead])
+        right = np.concatenate([back, bounds[group[ahead] + 1]])
+        # Rows from the borders of tasks name their task; inside one, its own pass pairs them.
+        fits = (table[: len(keys), left] == table[: len(keys), right]).all(axis=0)
+        fits &= (table[-1, left] != table[-1, right]) | (table[-1, left] < 0)
+        return batch_of(table[:, left[fits]], table[:, right[fits]], np.full(fits.sum(), -1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
+        task = TaskContext.get().partitionId()
+        held, first = None, True
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = np.stack([batch.column(c).to_numpy() for c in order])
-            if last is None:
-                first = last = table[:, :1]
-                yield pairs(first, first, 1)
-            table = np.hstack([first, last, table])
-            same_key = (table[: len(keys), 2:] == table[: len(keys), 1:-1]).all(axis=0)
-            same_doc = same_key & (table[-2, 2:] == table[-2, 1:-1])
-            # Where a document's rows of one key begin; the carried row stands for earlier ones.
-            begins = np.maximum.accumulate(np.concatenate([[0, 0], np.where(same_doc, 0, np.arange(2, table.shape[1]))]))
-            to = np.flatnonzero(same_key & ~same_doc) + 2
-            # A text can repeat a passage itself, so its first and its last place both count.
-            yield pairs(table[:, to - 1], table[:, to], 0)
-            yield pairs(table[:, begins[to - 1]], table[:, to], 0)
-            first, last = table[:, begins[-1:]], table[:, -1:]
-        if last is not None:
-            yield pairs(last, last, 1)
-
-    def pairs(left: np.ndarray, right: np.ndarray, edge: int) -> pa.RecordBatch:
-        columns = [*right[: len(keys)], *left[-2:], *right[-2:], np.full(left.shape[1], edge)]
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=names)
-
-    sorted_rows = rows.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(sorted_rows.mapInArrow(run, ", ".join(f"{n} long" for n in names)), job)
-    # The first and last row of each partition meet those of the next: two rows per partition.
-    edges = found.where("edge = 1")
-    before = Window.orderBy(*keys, "b", "b_at")
-    previous = [F.lag(c).over(before).alias(f"_{c}") for c in [*keys, "b", "b_at"]]
-    joined = edges.select(*keys, "b", "b_at", *previous).where(
-        " and ".join([*(f"{k} = _{k}" for k in keys), "b <> _b"])
-    )
-    return found.where("edge = 0").drop("edge").unionByName(
-        joined.select(*keys, F.col("_b").alias("a"), F.col("_b_at").alias("a_at"), "b", "b_at")
-    ).dropDuplicates([*keys, "a", "a_at", "b", "b_at"])
+            inner = "task" not in batch.schema.names
+            tasks = np.full(batch.num_rows, -1) if inner else batch.column("task").to_numpy()
+            table = np.stack([*(batch.column(c).to_numpy() for c in order), tasks])
+            table = table if held is None else np.hstack([held, table])
+            # Rows that repeat a document bring its places again.
+            table = table[:, np.concatenate([[True], (table[:, 1:] != table[:, :-1]).any(axis=0)])]
+            changes = (table[: len(keys) + 1, 1:] != table[: len(keys) + 1, :-1]).any(axis=0)
+            bounds = np.concatenate([[0], np.flatnonzero(changes) + 1, [table.shape[1]]])
+            if first and inner and len(bounds) > 2:
+                yield batch_of(table[:, : bounds[1]], table[:, : bounds[1]], np.full(bounds[1], task))
+                first = False
+            # The last group may go on in the next batch.
+            if len(bounds) > 3:
+                yield pairs(table, bounds[:-1])
+            held = table[:, bounds[max(len(bounds) - 3, 0)] :]
+            ends = bounds[max(len(bounds) - 3, 0) :] - bounds[max(len(bounds) - 3, 0)]
+        if held is not None:
+            if len(ends) > 2:
+                yield pairs(held, ends)
+            if inner:
+                last = held[:, ends[-2] :]
+                yield batch_of(last, last, np.full(last.shape[1], task))
+
+    sorted_rows = rows.select(order).repartitionByRange(*keys, "doc_id").sortWithinPartitions(*order)
+    found = stored(sorted_rows.mapInArrow(run, schema), job)
+    # The first and last document of each task meet those of the next.
+    edges = found.where("task >= 0").select(*keys, F.col("b").alias("doc_id"), F.col("b_at").alias("at"), "task").distinct()
+    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(run, schema)
+    return found.where("task < 0").unionByName(across).drop("task")
 
 
 def contexts(docs: DataFrame, places: DataFrame, before: int, after: int) -> DataFrame:
