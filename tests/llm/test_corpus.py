@@ -151,6 +151,18 @@ def test_repeated_passages_equal_brute_force(spark, odd, documents):
     assert want <= {r.a for r in similar} | {r.b for r in similar}
 
 
+def test_passages_are_linked_past_documents_that_share_a_part(spark):
+    # Made-up words: the middle document has only a part of what the outer two share.
+    rows, want = [], set()
+    for case, (length, part) in enumerate([(50, slice(0, 45)), (50, slice(5, 50)), (60, slice(8, 53)), (400, slice(150, 210)), (400, slice(0, 350))] * 12):
+        shared = [f"s{case}x{i}" for i in range(length)]
+        for n, middle in enumerate((shared, shared[part], shared)):
+            rows.append((3 * case + n, " ".join([f"a{case}x{n}", *middle, f"z{case}x{n}"])))
+        want.add((3 * case, 1, 3 * case + 2, 1, length))
+    found = {tuple(r) for r in suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert want <= found
+
+
 def test_every_place_of_a_repeated_passage_is_linked(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     rows = [(doc, " ".join(f"{passage} d{doc}n{i}" for i in range(count))) for doc, count in ((1, 4), (2, 3), (3, 5))]
