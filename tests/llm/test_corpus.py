@@ -210,6 +210,16 @@ def test_page_text(spark):
     assert found[2] == "" and found[3] == "plain"
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'form id="aspnetForm"', "div"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_page_text_inside_layout_wrappers(wrapper, element):
+    story = "This is the story of a man who was in the house when it was on fire, and what he did about it."
+    comment = "I think that this is the best of it and I will be back for more of it, as it was so good to read."
+    page = f"""<body><nav><a href=/>Home</a></nav><{wrapper}><{element}><p>{story}</p></{element}>
+    <div class="comments"><article class="comment"><p>{comment}</p></article></div></{wrapper.split()[0]}><footer>(c)</footer>"""
+    assert html.main_text(page) == story
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")

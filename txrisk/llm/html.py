@@ -5,6 +5,10 @@ itself, from the part of the page it stands in, the share of its characters insi
 length, and the share of stop words among its words: running prose is full of them, menus and
 notices are not. Short blocks outside marked-up articles are left open. The second pass gives
 every open block the label of its nearest decided neighbours.
+
+Class names and forms are only hints at page furniture, as layouts use them around whole pages
+too: an article inside counts all the same, and where a page has no main text outside such
+elements, the outermost of them are looked into.
 """
 
 from __future__ import annotations
@@ -43,7 +47,7 @@ SILENT = re.compile(
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>")
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements around page furniture, and words in class names, ids and roles that mark it.
-FURNITURE = frozenset("nav footer aside form button dialog menu".split())
+FURNITURE = frozenset("nav footer aside button dialog menu".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice "
@@ -66,21 +70,23 @@ class Block(NamedTuple):
     text: str
     linked: int
     furniture: bool
+    #: Elements around the block, up to its article, that hint at page furniture.
+    hints: int
     article: bool
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space inside a block turned into one space."""
     page = SILENT.sub(" ", page)
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, int, bool]] = []
     text: list[str] = []
     linked, links, at = 0, 0, 0
 
     def block() -> Iterator[Block]:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            _, furniture, article = stack[-1] if stack else ("", False, False)
-            yield Block(joined, linked, furniture, article)
+            _, furniture, hints, article = stack[-1] if stack else ("", False, 0, False)
+            yield Block(joined, linked, furniture, hints, article)
 
     for tag in TAG.finditer(page):
         piece = page[at : tag.start()]
@@ -102,18 +108,26 @@ def blocks_of(page: str) -> Iterator[Block]:
                 if depth is not None:
                     del stack[depth:]
             elif not attributes.endswith("/"):
-                _, furniture, article = stack[-1] if stack else ("", False, False)
+                _, furniture, hints, article = stack[-1] if stack else ("", False, 0, False)
                 words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-                marked = name not in ("body", "html", "article", "main") and not words.isdisjoint(FURNITURE_WORDS)
-                furniture = furniture or name in FURNITURE or marked or (name == "header" and not article)
-                stack.append((name, furniture, article or name in ARTICLE))
+                marked = name == "form" or not words.isdisjoint(FURNITURE_WORDS)
+                if name in ARTICLE:
+                    # A comment can be marked up as an article as well; both names tell.
+                    hints = hints if marked else 0
+                elif name not in ("body", "html"):
+                    hints += marked
+                furniture = furniture or name in FURNITURE or (name == "header" and not article)
+                stack.append((name, furniture, hints, article or name in ARTICLE))
     text.append(page[at:].partition("<")[0] if TAG.search(page) else page[at:])
     yield from block()
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for main text, False for the rest of the page, None if the block alone can't tell."""
-    if block.furniture:
+def first_pass(block: Block, hints: int = 0) -> bool | None:
+    """True for main text, False for the rest of the page, None if the block alone can't tell.
+
+    Blocks with more than ``hints`` hints at page furniture are not main text.
+    """
+    if block.furniture or block.hints > hints:
         return False
     density = block.linked / len(block.text)
     if block.article:
@@ -149,7 +163,13 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
 def main_text(page: str) -> str:
     """The main text of one page: its blocks joined by line ends; empty if there is none."""
     blocks = list(blocks_of(page))
-    keep = second_pass([first_pass(b) for b in blocks])
+    labels = [first_pass(b) for b in blocks]
+    for hints in sorted({b.hints for b in blocks if b.hints}):
+        if True in labels:
+            break
+        inside = [first_pass(b, hints) for b in blocks]
+        labels = inside if True in inside else labels
+    keep = second_pass(labels)
     return "\n".join(b.text for b, kept in zip(blocks, keep) if kept)
 
 
