@@ -172,6 +172,17 @@ def test_every_place_of_a_repeated_passage_is_linked(spark):
     assert {r.n_words for r in found} == {60}
 
 
+def test_an_edited_version_does_not_hide_the_same_passage(spark):
+    # Made-up words: the middle document has two of fifty changed, which is below the threshold.
+    rows = []
+    for case in range(60):
+        shared = [f"s{case}x{i}" for i in range(50)]
+        edited = ["changed" if i in (17, 33) else word for i, word in enumerate(shared)]
+        rows += [(3 * case + n, " ".join([f"a{case}x{n}", *text, f"z{case}x{n}"])) for n, text in enumerate((shared, edited, shared))]
+    found = windows.similar_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.a, r.b) for r in found if r.similarity == 1} == {(3 * case, 3 * case + 2) for case in range(60)}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog and then runs home to sleep in the sun"
     edited = item.replace("quick", "quikc").upper()

@@ -132,15 +132,12 @@ def extended(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a long, b long, shift long, start long, stop long")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Passages of at least ``min_words`` words that stand in two documents.
+def linked_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """Stretches of ``min_words`` words or more that link each document to the next one by id.
 
-    Columns: ``a``, ``a_start``, ``b``, ``b_start`` (document ids and first words, counted
-    from 0) and ``n_words``. Words end at ASCII white space; the case of A-Z doesn't matter.
-    A passage that many documents share links each of them to the next one by id, not all to
-    all; each place of a passage that a document repeats is linked. Null and short texts have
-    no passages, documents without an id are left out, and rows that repeat a document count
-    once.
+    Columns: ``a``, ``b``, ``shift`` (first word in ``b`` less that in ``a``), ``start`` and
+    ``stop`` in ``b``, and ``open``: whether the words around the stretch agree as well, as
+    they do where a document between the two shares them.
     """
     pairs = neighbours(sparse_suffixes(docs, min_words), ["k1", "k2", "k3"], "suffix-pairs")
     places = pairs.select(F.explode(F.array(*(F.struct(F.col(s).alias("doc_id"), F.col(f"{s}_at").alias("at")) for s in "ab"))).alias("p"))
@@ -155,12 +152,25 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     run = F.col("start") - F.dense_rank().over(Window.partitionBy("a", "b", "shift").orderBy("start"))
     ends = (F.min(F.struct("start", "before")).alias("first"), F.max(F.struct("start", "after")).alias("last"))
     found = steps.withColumn("run", run).groupBy("a", "b", "shift", "run").agg(*ends)
-    found = stored(
+    return stored(
         found.select(
             "a", "b", "shift", "first.start", (F.col("last.start") + min_words).alias("stop"), (F.col("first.before") | F.col("last.after")).alias("open")
         ),
         "passages",
     )
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Passages of at least ``min_words`` words that stand in two documents.
+
+    Columns: ``a``, ``a_start``, ``b``, ``b_start`` (document ids and first words, counted
+    from 0) and ``n_words``. Words end at ASCII white space; the case of A-Z doesn't matter.
+    A passage that many documents share links each of them to the next one by id, not all to
+    all; each place of a passage that a document repeats is linked. Null and short texts have
+    no passages, documents without an id are left out, and rows that repeat a document count
+    once.
+    """
+    found = linked_passages(docs, min_words)
     # Where a document between the two by id shares a part, their own passage goes on there.
     whole = found.where("not open").drop("open").unionByName(extended(docs, found.where("open").drop("open")))
     return whole.select(
