@@ -82,6 +82,10 @@ def test_perfect_hash_is_minimal(count):
     assert sorted(index.slots(keys).tolist()) == list(range(count))
 
 
+def test_shards_have_copies_for_all_tasks():
+    assert [lines.copies_of(*case) for case in ((1, 8), (1, 200), (3, 200), (500, 200))] == [16, 200, 67, 16]
+
+
 def near_groups(documents):
     """Rows (id, set size, smallest linked id) by comparing every document with all that share a shingle."""
     sets, holders = [], collections.defaultdict(list)

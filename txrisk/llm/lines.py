@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.common import read, stored, text_or_empty
 
-#: Keys that one shard holds on average (about 1 MB), and copies of a shard that share its probes.
+#: Keys that one shard holds on average (about 1 MB), and the fewest copies of a shard that share its probes.
 SHARD_KEYS, COPIES = 50_000, 16
 
 
@@ -106,6 +106,11 @@ def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.loc[hit, ["text_key", "line"]].assign(n_docs=counts[slots[hit]])
 
 
+def copies_of(shards: int, tasks: int) -> int:
+    """Copies of each shard, so that all ``tasks`` have probes to answer."""
+    return max(COPIES, -(-tasks // shards))
+
+
 def line_key(line: Column) -> Column:
     """What makes two lines the same: ASCII white space stripped at both ends, A-Z lower-cased."""
     bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
@@ -140,19 +145,20 @@ def shared_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFram
         .applyInPandas(build_shard, "shard long, index binary, prints binary, counts binary"),
         "line-index",
     )
-    copy = F.pmod(F.xxhash64("text_key"), F.lit(COPIES))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    copies = copies_of(shards, parts)
+    copy = F.pmod(F.xxhash64("text_key"), F.lit(copies))
     probes = (
         lines.select("text_key", F.posexplode("keys").alias("line", "key"))
         .where(long_enough(F.col("key")))
         .select("text_key", "line", *hashed)
         .select(shard.alias("shard"), copy.alias("copy"), "text_key", "line", "hash", "print")
     )
-    arrays = index.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))))
+    arrays = index.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
     # pandas would turn whole numbers beside nulls into floats.
     rows = probes.unionByName(arrays, allowMissingColumns=True).fillna(0, ["hash", "print", "line"])
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     return (
-        rows.withColumn("shard", F.col("shard") * COPIES + F.col("copy"))
+        rows.withColumn("shard", F.col("shard") * copies + F.col("copy"))
         .repartition(parts, "shard")
         .sortWithinPartitions("shard", F.col("index").isNull())
         .mapInPandas(probe, "text_key string, line int, n_docs long")
