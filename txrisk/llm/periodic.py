@@ -35,27 +35,25 @@ class SuffixTree:
 
     def __init__(self, series: list[int]):
         s = [*series, END]
-        n = len(s)
-        # Node 0 is the root. A leaf has no children, and ends with the series.
-        start, end, link, kids, suffix = [0], [0], [0], [{}], [-1]
+        # Node 0 is the root. The leaf of suffix i is called ~i; its edge ends with the series.
+        start, end, link, kids, leaf = [0], [0], [0], [{}], []
         node = edge = length = 0
-        first = 0  # suffixes before this one are in the tree
         for i, c in enumerate(s):
             above = 0  # an inner node made in this step whose link is open
+            first = len(leaf)  # suffixes before this one are in the tree
             while first <= i:
                 if not length:
                     edge = i
-                head = s[edge]
-                below = kids[node].get(head)
+                below = kids[node].get(s[edge])
                 if below is None:
-                    kids[node][head] = len(start)
-                    start.append(i), end.append(n), link.append(0), kids.append(None), suffix.append(first)
+                    kids[node][c] = ~first
+                    leaf.append(i)
                     if above:
                         link[above], above = node, 0
                 else:
-                    at = start[below]
-                    size = end[below] - at
-                    if length >= size and kids[below] is not None:
+                    at = leaf[~below] if below < 0 else start[below]
+                    if below > 0 and length >= end[below] - at:
+                        size = end[below] - at
                         node, edge, length = below, edge + size, length - size
                         continue
                     if s[at + length] == c:
@@ -64,11 +62,16 @@ class SuffixTree:
                             link[above] = node
                         break
                     split = len(start)
-                    kids[node][head] = split
-                    start.append(at), end.append(at + length), link.append(0), suffix.append(-1)
-                    kids.append({s[at + length]: below, c: split + 1})
-                    start[below] = at + length
-                    start.append(i), end.append(n), link.append(0), kids.append(None), suffix.append(first)
+                    kids[node][s[edge]] = split
+                    start.append(at)
+                    end.append(at + length)
+                    link.append(0)
+                    kids.append({s[at + length]: below, c: ~first})
+                    if below < 0:
+                        leaf[~below] += length
+                    else:
+                        start[below] += length
+                    leaf.append(i)
                     if above:
                         link[above] = split
                     above = split
@@ -77,29 +80,34 @@ class SuffixTree:
                     node = link[node]
                 elif length:
                     length, edge = length - 1, first
-        self.start, self.end, self.kids, self.suffix = start, end, kids, suffix
+        self.start, self.end, self.kids = start, end, kids
 
     def tour(self, opposite: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves' suffixes in sorted order, and for each the depth of the lowest common
-        ancestor with the one before. ``opposite`` turns the order of the numbers round; the end
-        of the series still comes first."""
-        order, common = [], []
-        todo = [(0, 0, 0)]
-        start, end, kids, suffix = self.start, self.end, self.kids, self.suffix
+        """The suffixes in sorted order, and for each the depth of the lowest common ancestor of
+        its leaf and the one before. ``opposite`` turns the order of the numbers round; the end of
+        the series still comes first."""
+        order, common, todo = [], [], [(0, 0, 0)]
+        start, end, kids = self.start, self.end, self.kids
         while todo:
             node, depth, shared = todo.pop()
             below = kids[node]
-            if below is None:
-                order.append(suffix[node])
-                common.append(shared)
-                continue
             depth += end[node] - start[node]
             heads = sorted(below, reverse=not opposite)
             if opposite and heads[0] == END:
                 heads = [*heads[1:], END]
-            # The last one put on the stack comes next, and has its ancestor in common with what came before.
-            todo += [(below[h], depth, depth) for h in heads[:-1]]
-            todo.append((below[heads[-1]], depth, shared))
+            # Leaves that come first need no place on the stack.
+            while heads and (child := below[heads[-1]]) < 0:
+                order.append(~child)
+                common.append(shared)
+                shared = depth
+                heads.pop()
+            if heads:
+                todo += [(below[h], depth, depth) for h in heads[:-1]]
+                todo.append((child, depth, shared))
+            while todo and todo[-1][0] < 0:
+                leaf, _, shared = todo.pop()
+                order.append(~leaf)
+                common.append(shared)
         return np.array(order), np.array(common, np.int32)
 
 
