@@ -91,6 +91,16 @@ def test_alignment_of_nothing(spark):
     assert alignment.score_links(aligned, alignment.count_pairs(aligned)).count() == 0
 
 
+def test_byte_level_ids_equal_the_library():
+    library = Tokenizer.from_file(FILES[0])
+    library.encode_special_tokens = True
+    encode, _ = alignment.byte_level(FILES[0])
+    texts = [f"a{chr(c)}1{chr(c)} {chr(c)}{chr(c)}b" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    for some in (texts, [t or "" for t in TEXTS], [" " * 300_000 + "x", "y"]):
+        want = library.encode_batch([" " + t for t in some], add_special_tokens=False)
+        assert encode(some).ids.tolist() == [i for e in want for i in e.ids]
+
+
 def test_groups_break_where_both_have_a_cut():
     found = alignment.coalesce(np.array([2, 3, 1, 4]), np.array([1, 1, 4, 2, 2]))
     assert found.order.tolist() == [0, 4, 5, 1, 2, 6, 3, 7, 8]

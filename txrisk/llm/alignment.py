@@ -13,6 +13,8 @@ counts in a join.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import json
 import os
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -20,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +33,9 @@ from txrisk.llm.common import read, steps, stored, with_fields
 FREQUENT_PAIRS = 1 << 19
 #: Text bytes that are encoded at once, and id pairs that a task gathers before it counts them.
 ENCODE_BYTES, COUNT_PAIRS = 1 << 19, 1 << 22
+#: How byte-level vocabularies cut a text into words, and from how many characters a text is long.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_TEXT = 100_000
 #: An id pair is ``a << 32 | b``.
 SHIFT = 32
 #: Columns that :func:`align` adds.
@@ -67,14 +73,17 @@ def pieces(tokens: list[bytes]) -> Pieces:
 
 def _flat(ids: list[list[int]]) -> Tokens:
     counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    return Tokens(np.fromiter((i for text in ids for i in text), np.int64, counts.sum()), counts)
+    return Tokens(np.fromiter(itertools.chain.from_iterable(ids), np.int64, counts.sum()), counts)
 
 
 def byte_level(path: str) -> tuple[Callable[[list[str]], Tokens], Pieces]:
     """Encoder and token bytes of a byte-level BPE file of the ``tokenizers`` library.
 
     Special tokens inside a text are ordinary text. Such a vocabulary writes printable Latin-1
-    bytes as themselves and the others, in order, as the characters from U+0100 on.
+    bytes as themselves and the others, in order, as the characters from U+0100 on. Where its
+    ids follow the order of the merges, ``tiktoken`` gives the same ids in a fifth of the time;
+    long texts are left to ``tokenizers``, as a long run of white space overflows the stack of
+    ``tiktoken``'s pattern.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
@@ -83,11 +92,21 @@ def byte_level(path: str) -> tuple[Callable[[list[str]], Tokens], Pieces]:
     plain = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
     entries = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    tokens = [bytes(byte.get(c, 0) for c in entry) for entry in entries]
+    with open(path, encoding="utf-8") as file:
+        merges = json.load(file)["model"]["merges"]
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    by_rank = None
+    if merged == entries[256 : 256 + len(merged)]:
+        ranks = {token: i for i, token in enumerate(tokens[: 256 + len(merged)])}
+        by_rank = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(texts: list[str]) -> Tokens:
+        if by_rank and max(map(len, texts), default=0) < LONG_TEXT:
+            return _flat([by_rank.encode_ordinary(" " + t) for t in texts])
         return _flat([e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)])
 
-    return encode, pieces([bytes(byte.get(c, 0) for c in entry) for entry in entries])
+    return encode, pieces(tokens)
 
 
 def byte_fallback(path: str) -> tuple[Callable[[list[str]], Tokens], Pieces]:
