@@ -53,6 +53,27 @@ def running_totals(
     return out.drop(*tmp.values(), *[f"__o_{n}" for n in measures])
 
 
+def running_max(
+    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column], value: Column, name: str,
+    with_current: bool = True,
+) -> DataFrame:
+    """Adds ``name``: the greatest non-null ``value`` among the key's rows up to the current one.
+
+    ``value`` may be a struct, which compares field by field: with its time as first field, the
+    greatest is the latest. ``with_current=False`` looks at strictly earlier rows only, which
+    gives the previous row. Null without such a value. ``bucket`` is as in :func:`running_totals`.
+    """
+    keys = list(keys)
+    m = df.withColumn("__v", value)
+    latest = m.groupBy(*keys, bucket).agg(F.max("__v").alias("__t"))
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = latest.select(*keys, bucket, F.max("__t").over(before).alias("__o"))
+    last = Window.currentRow if with_current else -1
+    w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    joined = m.join(offsets, [*keys, bucket], "inner")
+    return joined.withColumn(name, F.greatest("__o", F.max("__v").over(w))).drop("__v", "__o")
+
+
 def quantile_buckets(
     df: DataFrame, keys: Sequence[str], value: str, buckets: int, accuracy: int = 10_000
 ) -> DataFrame:
