@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.keys import hash_unit, salted_hash
+from txrisk.operators.neighbours import nearest
 from txrisk.operators.prefix import running_totals
 
 HASH_BUCKET_BITS = 10
@@ -113,3 +114,31 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 42) -> D
     """Rows whose salted-hash draw is below ``fraction``; a larger fraction's sample
     contains a smaller one's."""
     return df.where(hash_unit(key, seed) < F.lit(float(fraction)))
+
+
+def smote(
+    df: DataFrame, row_id: str, columns: Sequence[str], k: int = 5, per_row: int = 1, seed: int = 42
+) -> DataFrame:
+    """Synthetic rows on the lines between rows and their nearest neighbours.
+
+    Each row of ``df`` gives ``per_row`` new ones. Each lies at a drawn share of the way to one of
+    the row's ``k`` nearest neighbours, drawn too, over the numeric ``columns``, which count in
+    units of their standard deviation; a constant column counts nothing. Returns the row's other
+    columns as they are, ``columns`` as doubles, ``neighbour_id``, ``copy`` (from 1) and ``share``.
+    Rows with a null in ``columns`` are left out, as is a row without any other.
+    """
+    columns = list(columns)
+    rows = df.dropna(subset=columns).withColumns({c: F.col(c).cast("double") for c in columns})
+    spread = rows.agg(*[F.stddev_samp(c).alias(c) for c in columns]).first()
+    scaled = rows.select(row_id, *[(F.col(c) / F.lit(spread[c]) if spread[c] else F.lit(0.0)).alias(c) for c in columns])
+    near = nearest(scaled, row_id, columns, k)
+    count = near.groupBy(row_id).agg(F.max("rank").alias("__k"))
+    copies = count.select(row_id, "__k", F.explode(F.sequence(F.lit(1), F.lit(per_row))).alias("copy"))
+    draw = F.concat_ws(":", row_id, "copy")
+    picked = copies.withColumns({
+        "rank": (F.floor(hash_unit(draw, seed) * F.col("__k")) + 1).cast("int"), "share": hash_unit(draw, seed + 1),
+    })
+    pairs = picked.join(near, [row_id, "rank"]).select(row_id, "copy", "share", F.col("neighbour").alias("neighbour_id"))
+    other = rows.select(F.col(row_id).alias("neighbour_id"), *[F.col(c).alias(f"__{c}") for c in columns])
+    between = {c: F.col(c) + F.col("share") * (F.col(f"__{c}") - F.col(c)) for c in columns}
+    return rows.join(pairs, row_id).join(other, "neighbour_id").withColumns(between).select(*df.columns, "neighbour_id", "copy", "share")

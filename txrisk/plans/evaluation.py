@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.time import utc_date
 from txrisk.operators import metrics
+from txrisk.operators.calibration import isotonic
 from txrisk.plans.common import scored_labelled
 
 MODEL = ["model_version"]
@@ -47,6 +48,24 @@ SELECT model_version, threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS
 FROM cum
 """
 
+# The rate at a score is the greatest, over all starts up to it, of the least mean label from that
+# start to any end from the score on.
+CALIBRATE_SCORES_SQL = SCORED_SQL + """
+, pts AS (
+  SELECT model_version, score, count(*) AS n, sum(is_fraud) AS n_fraud,
+         row_number() OVER (PARTITION BY model_version ORDER BY score) AS i,
+         sum(count(*)) OVER w AS rows_to, sum(sum(is_fraud)) OVER w AS fraud_to
+  FROM s GROUP BY model_version, score WINDOW w AS (PARTITION BY model_version ORDER BY score)
+), least_mean AS (
+  SELECT a.model_version, b.i,
+         min((b.fraud_to - a.fraud_to + a.n_fraud) / (b.rows_to - a.rows_to + a.n))
+           OVER (PARTITION BY a.model_version, a.i ORDER BY b.i DESC) AS mean_label
+  FROM pts a JOIN pts b ON a.model_version = b.model_version AND a.i <= b.i
+)
+SELECT model_version, score, n, CAST(n_fraud AS BIGINT) AS n_fraud, max(mean_label) AS probability
+FROM pts JOIN least_mean USING (model_version, i) GROUP BY ALL
+"""
+
 CONFUSION_MATRIX_SQL = SCORED_SQL + """
 SELECT model_version,
        count(*) FILTER (WHERE score > 0.5 AND is_fraud = 1) AS tp,
@@ -390,3 +409,15 @@ def monitor_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         },
     )
     return drift.population_stability(binned)
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud probability that each score of each risk model stands for.
+
+    Per model it never falls as the score rises and fits the observed labels best. A class-weighted
+    model's own scores rank payments well but overstate their risk.
+    """
+    points = metrics.score_points(scored_labelled(spark, tables_dir), MODEL, "is_fraud", "score").select(
+        "model_version", F.col("threshold").alias("score"), (F.col("pos_at") + F.col("neg_at")).alias("n"), F.col("pos_at").alias("n_fraud")
+    )
+    return isotonic(points, "model_version", "score", "n", "n_fraud").select("model_version", "score", "n", "n_fraud", "probability")

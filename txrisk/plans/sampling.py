@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.time import utc_dayofweek, utc_hour
 from txrisk.operators import sampling
 from txrisk.plans.common import DEFAULT_TRAIN_END, instant, payments_once
 from txrisk.sources.tables import PAYMENT_COLUMNS
@@ -51,3 +52,18 @@ def oversample_positives(
 def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of about ``fraction`` of the transactions."""
     return sampling.sample_by_key(payments_once(spark, tables_dir), "transaction_id", fraction, seed)
+
+
+def smote_positives(spark: SparkSession, tables_dir: str, k: int = 5, per_row: int = 1, seed: int = 42) -> DataFrame:
+    """One synthetic fraud row for each fraud transaction with an amount.
+
+    It lies between the transaction and one of its ``k`` nearest fraud neighbours by amount, UTC
+    hour and day of week; country and device type are the transaction's own. ``synthetic_id``
+    joins the transaction's id and the number of the copy.
+    """
+    p = payments_once(spark, tables_dir).where("is_fraud = 1").select(
+        "transaction_id", "transaction_amount", utc_hour("timestamp").alias("tx_hour"), utc_dayofweek("timestamp").alias("tx_dayofweek"),
+        "location_country", "device_type", "is_fraud",
+    )
+    made = sampling.smote(p, "transaction_id", ["transaction_amount", "tx_hour", "tx_dayofweek"], k, per_row, seed)
+    return made.select(F.concat_ws("-", "transaction_id", "copy").alias("synthetic_id"), *p.columns, "neighbour_id", "share")
