@@ -104,6 +104,34 @@ def fraud_preprocessing(categorical: Sequence[str] = CATEGORY_KEYS, numeric: Seq
     )
 
 
+#: Numeric and categorical columns of the feature table that models with history use.
+HISTORY_NUMERIC = [
+    "transaction_amount", "tx_hour", "tx_dayofweek", "user_count_1h", "user_sum_1h", "user_count_24h", "user_sum_24h",
+    "rolling_avg_amount", "amount_to_avg", "prior_user_merchant_count", "prior_user_merchant_share",
+]
+HISTORY_CATEGORIES = [*CATEGORY_KEYS, "category", "risk_tier"]
+#: Stands for a missing number, far from every real one, so that a tree can split it off.
+MISSING_NUMBER = -1e6
+
+
+def history_preprocessing() -> Pipeline:
+    """The preprocessing of models over the feature table with country and device type. Rows with
+    missing values stay in."""
+    numbers, names = [f"{c}_filled" for c in HISTORY_NUMERIC], [f"{c}_filled" for c in HISTORY_CATEGORIES]
+    filled = [f"coalesce(CAST({c} AS DOUBLE), {MISSING_NUMBER}) AS {c}_filled" for c in HISTORY_NUMERIC]
+    # A named missing value keeps a column usable that is missing in all training rows.
+    filled += [f"coalesce({c}, 'missing') AS {c}_filled" for c in HISTORY_CATEGORIES]
+    return Pipeline(
+        stages=[
+            normalise_codes_stage(),
+            SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
+            *category_stages(names),
+            *scaled_numeric_stages(numbers),
+            VectorAssembler(inputCols=[f"{c}_ohe" for c in names] + ["numeric_scaled"], outputCol="features"),
+        ]
+    )
+
+
 def hash_features(df: DataFrame, cols: Sequence[str], num_features: int, out: str) -> DataFrame:
     """Fixed-width count vector: each non-null id (treated as a category, keyed by its
     column name) adds 1 to a slot chosen by hashing; collisions add up."""

@@ -3,6 +3,8 @@ and the stored per-transaction feature table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,8 +301,9 @@ FEATURE_COLUMNS = [
 ]
 
 
-def feature_table(p: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The per-transaction feature rows: time, history and merchant features.
+def feature_table(p: DataFrame, merchants: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The per-transaction feature rows: time, history and merchant features, and the columns of
+    ``p`` named in ``keep``.
 
     Each history family is keyed by transaction_id and joined back; all of them only look
     at earlier (or simultaneous) rows, so adding later payments changes no existing row.
@@ -332,7 +335,7 @@ def feature_table(p: DataFrame, merchants: DataFrame) -> DataFrame:
         .join(freq, "transaction_id", "left")
     )
     out = enrich(out, m, "merchant_id", ["category", "risk_tier"])
-    return out.select(*FEATURE_COLUMNS)
+    return out.select(*FEATURE_COLUMNS, *keep)
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
