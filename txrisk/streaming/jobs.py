@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import model
+from txrisk.operators import history, model
 from txrisk.plans.modeling import fraud_pipeline_path
 from txrisk.sources import tables
 from txrisk.sources.workspace import run_dir
@@ -16,14 +16,13 @@ HOUR, DAY = 3_600, 86_400
 
 
 class StreamJob:
-    """Folders of one streaming job: sink, checkpoint and control input."""
+    """Folders of one streaming job: sink and checkpoint."""
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None):
         self.spark = spark
         self.root = root or run_dir(spark, name)
         self.sink = f"{self.root}/sink"
         self.checkpoint = f"{self.root}/checkpoint"
-        self.control = f"{self.root}/control"
 
     def output(self) -> DataFrame:
         return self.spark.read.parquet(self.sink)
@@ -45,25 +44,19 @@ def stream_deduplicate_payments(spark: SparkSession, tables_dir: str) -> DataFra
 
 def user_velocity_stream(spark: SparkSession, source: str, job: StreamJob, close: bool = True) -> DataFrame:
     """Per-user 1-hour and 24-hour counts and sums from a payment stream; rows may arrive
-    up to 96 hours late. With ``close`` the input is declared ended afterwards, which
-    emits the rows still waiting for their windows."""
-    stream = runner.with_control(
-        spark, runner.file_stream(spark, source, tables.PAYMENTS), job.control, tables.PAYMENTS
-    )
-    vel = stateful.velocity(stream, "user_id", {"1h": HOUR, "24h": DAY}, lateness="96 hours")
-    out = vel.select(
-        "transaction_id",
-        "user_id",
-        "timestamp",
-        F.col("count_1h").alias("user_count_1h"),
-        F.col("sum_1h").alias("user_sum_1h"),
-        F.col("count_24h").alias("user_count_24h"),
-        F.col("sum_24h").alias("user_sum_24h"),
+    up to 96 hours late. With ``close`` the input counts as ended, which adds the rows still
+    waiting for late ones; the job can go on later all the same."""
+
+    def compute(rows: DataFrame) -> DataFrame:
+        totals = history.trailing_window_totals(rows, "user_id", {"1h": HOUR, "24h": DAY})
+        names = {f"{what}_{span}": f"user_{what}_{span}" for span in ("1h", "24h") for what in ("count", "sum")}
+        return totals.select("transaction_id", "user_id", "timestamp", *[F.col(c).alias(n) for c, n in names.items()])
+
+    step = stateful.EventTimeStep(
+        job.root, tables.PAYMENTS, ["transaction_id"], "timestamp", "ingested_at", 96 * HOUR, compute, "timestamp", lookback_seconds=DAY
     )
-    runner.run_available(out, job.sink, job.checkpoint)
-    if close:
-        runner.finish(out, job.sink, job.checkpoint, spark, job.control, tables.PAYMENTS, "timestamp")
-    return job.output()
+    runner.run_batches(runner.file_stream(spark, source, tables.PAYMENTS), step, job.checkpoint)
+    return step.output(spark, close)
 
 
 def stream_user_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,35 +98,29 @@ def stream_score_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_payment_stream(spark, tables.table_path(tables_dir, "payments"), path, job)
 
 
-def monitor_alert_stream(spark: SparkSession, source: str, job: StreamJob, close: bool = True) -> DataFrame:
-    """Hourly event-time windows of scored rows, alerts and errors per model version,
-    each emitted once closed (10 minutes of lateness); repeats count once."""
-    stream = runner.with_control(
-        spark, runner.file_stream(spark, source, tables.RISK_SCORES), job.control, tables.RISK_SCORES
-    )
-    watermarked = stream.withWatermark("scored_at", "10 minutes")
-    deduped = watermarked.dropDuplicatesWithinWatermark(["transaction_id", "model_version"]).where(
-        F.col("model_version").isNotNull()
-    )
-    alert = F.col("decision").isin("review", "decline")
-    counts = deduped.groupBy(F.window("scored_at", "1 hour"), "model_version").agg(
+def alert_windows(rows: DataFrame) -> DataFrame:
+    """Scored rows, alerts and errors per model version and hour."""
+    counts = rows.groupBy("model_version", F.window("scored_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("volume"),
-        F.count_if(alert).alias("alerts"),
+        F.count_if(F.col("decision").isin("review", "decline")).alias("alerts"),
         F.count_if(F.col("decision") == "error").alias("errors"),
     )
-    out = counts.select(
-        "model_version",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "volume",
-        "alerts",
-        "errors",
-        (F.col("alerts") / F.col("volume")).alias("alert_rate"),
+    return counts.select(
+        "model_version", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "volume", "alerts", "errors", (F.col("alerts") / F.col("volume")).alias("alert_rate"),
     )
-    runner.run_available(out, job.sink, job.checkpoint)
-    if close:
-        runner.finish(out, job.sink, job.checkpoint, spark, job.control, tables.RISK_SCORES, "scored_at")
-    return job.output()
+
+
+def monitor_alert_stream(spark: SparkSession, source: str, job: StreamJob, close: bool = True) -> DataFrame:
+    """Hourly event-time windows of scored rows, alerts and errors per model version,
+    each emitted once closed (10 minutes of lateness); repeats count once. With ``close`` the
+    open windows are added; the job can go on later all the same."""
+    step = stateful.EventTimeStep(
+        job.root, tables.RISK_SCORES, ["transaction_id", "model_version"], "scored_at", "scored_at", 600, alert_windows, "window_start",
+        align_seconds=HOUR,
+    )
+    runner.run_batches(runner.file_stream(spark, source, tables.RISK_SCORES), step, job.checkpoint)
+    return step.output(spark, close)
 
 
 def stream_monitor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,13 +3,6 @@
 A job reads its table as a file stream, writes to a file sink with a checkpoint (an
 exactly-once pair: a restart from the checkpoint neither loses nor repeats output), and
 runs with ``availableNow`` so it processes what has arrived and stops.
-
-End of input: a bounded source has no natural watermark past its last event, so rows
-that wait for their window to close would stay in state. ``close_input`` drops one
-control record with a far-future event time into the job's own control folder, read as a
-second stream; it advances the watermark, which fires the remaining timeouts and closes
-the remaining windows. Control records carry a null key and are filtered out right after
-the watermark is taken.
 """
 
 from __future__ import annotations
@@ -17,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-END_OF_INPUT = "2200-01-01T00:00:00Z"
-
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path`` (file or folder). A file stream over a single
@@ -36,27 +27,6 @@ def file_stream(
     return reader.parquet(exact_glob(path))
 
 
-def with_control(spark: SparkSession, stream: DataFrame, control_dir: str, schema: T.StructType) -> DataFrame:
-    """``stream`` plus the records of the job's control folder (created empty)."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(control_dir)
-    return stream.unionByName(spark.readStream.schema(schema).parquet(control_dir))
-
-
-def close_input(spark: SparkSession, control_dir: str, schema: T.StructType, time_col: str) -> None:
-    """Appends an end-of-input control record (every column null but the event time).
-
-    A micro-batch uses the watermark computed at the end of the one before, so the job
-    runs once with this record (advancing the watermark) and once more with a second
-    record, whose batch then fires every remaining timeout and closes every window.
-    """
-    row = {f.name: None for f in schema.fields}
-    marker = spark.createDataFrame([tuple(row.values())], schema)
-    from pyspark.sql import functions as F
-
-    marker = marker.withColumn(time_col, F.to_timestamp(F.lit(END_OF_INPUT)))
-    marker.select(*[f.name for f in schema.fields]).write.mode("append").parquet(control_dir)
-
-
 def run_available(stream: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
     """Processes everything available into a Parquet sink, then stops."""
     writer = (
@@ -71,14 +41,6 @@ def run_available(stream: DataFrame, sink: str, checkpoint: str, name: str | Non
     _await(writer.start())
 
 
-def finish(stream: DataFrame, sink: str, checkpoint: str, spark: SparkSession, control_dir: str,
-           schema: T.StructType, time_col: str) -> None:
-    """Declares the input ended and lets the job emit everything it still holds."""
-    for _ in range(2):
-        close_input(spark, control_dir, schema, time_col)
-        run_available(stream, sink, checkpoint)
-
-
 def _await(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -88,13 +50,5 @@ def _await(query) -> None:
 
 def run_batches(stream: DataFrame, step, checkpoint: str) -> None:
     """Processes everything available with ``step(batch_df, batch_id)``, then stops."""
-    query = (
-        stream.writeStream.foreachBatch(step)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    _await(writer.trigger(availableNow=True).start())

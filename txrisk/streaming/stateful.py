@@ -1,218 +1,148 @@
-"""Stateful stream operators: first-delivery de-duplication and per-key trailing-window
-velocity, both with state bounded by event-time watermarks."""
+"""Stateful steps over micro-batches that keep what they still need in time-partitioned storage.
+
+A step writes under its micro-batch id and reads only what earlier batches wrote, so a batch
+replayed after a failure overwrites exactly what it wrote before. It adds rows and never rewrites
+older ones. Hours that can no longer matter are not read again and can be deleted at any time.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-MICROS_PER_MS = 1_000
+from txrisk.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_floor
+from txrisk.operators.clean import first_delivery
+
+
+def _written(df: DataFrame, path: str, batch_id: int, hour_of: str) -> None:
+    """Writes ``df`` by hour. Each task gets a stretch of hours, or a part of a large one, so that it
+    writes few files."""
+    hours = df.withColumn("hour", epoch_floor(hour_of, MICROS_PER_HOUR))
+    spread = hours.repartitionByRange(F.col("hour"), F.xxhash64(*df.columns))
+    spread.write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch={batch_id}")
+
+
+def _with_longs(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([*schema.fields, *(T.StructField(n, T.LongType()) for n in names)])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """What all batches wrote to ``path``, with the partition columns ``batch`` and ``hour``; None
+    before the first batch."""
+    try:
+        return spark.read.schema(_with_longs(schema, "batch", "hour")).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class FirstDeliveryDeduplicator:
     """``foreachBatch`` step that emits each key once, as its earliest arrival.
 
-    Within a micro-batch the earliest copy of each key is chosen exactly (a
-    ``row_number`` over arrival time), then keys already emitted are removed with an
-    anti-join against a key-state table. The state keeps only keys whose first arrival is
-    within ``bound`` of the latest arrival seen, so it stays bounded. Output and state
-    are written under the micro-batch id, so a batch replayed after a failure overwrites
-    exactly what it wrote before: the sink is exactly-once.
+    The earliest copy inside a micro-batch is chosen exactly. Keys that earlier batches emitted
+    within ``bound_seconds`` before this batch's first arrival are then removed. The sink is laid out
+    by arrival hour and serves as the only state, so a batch writes nothing but its own new rows.
     """
 
     def __init__(self, root: str, key: str, arrival: str, bound_seconds: int):
-        self.root = root.rstrip("/")
+        self.sink = f"{root.rstrip('/')}/sink"
         self.key = key
         self.arrival = arrival
-        self.bound_seconds = bound_seconds
-
-    @property
-    def sink(self) -> str:
-        return f"{self.root}/sink"
-
-    def _previous_state(self, spark, batch_id: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(f"{self.root}/state").select("v").distinct()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        older = [r["v"] for r in versions.where(F.col("v") < batch_id).collect()]
-        if not older:
-            return None
-        return spark.read.parquet(f"{self.root}/state/v={max(older)}")
+        self.bound = bound_seconds * MICROS_PER_SECOND
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from txrisk.operators.clean import first_delivery
-
-        spark = batch.sparkSession
         first = first_delivery(batch, self.key, [self.arrival]).persist()
         try:
-            prev = self._previous_state(spark, batch_id)
-            fresh = first if prev is None else first.join(prev.select(self.key), self.key, "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{self.sink}/batch={batch_id}")
-            keys = fresh.select(self.key, F.col(self.arrival).alias("arrival"))
-            if prev is not None:
-                keys = prev.unionByName(keys)
-            latest = keys.agg(F.max("arrival").alias("m"))
-            bounded = keys.crossJoin(F.broadcast(latest)).where(
-                F.col("arrival") >= F.col("m") - F.make_dt_interval(secs=F.lit(self.bound_seconds))
-            ).drop("m")
-            bounded.write.mode("overwrite").parquet(f"{self.root}/state/v={batch_id}")
+            earliest = first.agg(F.min(F.unix_micros(self.arrival))).first()[0]
+            known = _stored(batch.sparkSession, self.sink, batch.schema)
+            if known is not None and earliest is not None:
+                recent = (F.col("batch") < batch_id) & (F.col("hour") >= (earliest - self.bound) // MICROS_PER_HOUR)
+                first = first.join(known.where(recent).select(self.key), self.key, "left_anti")
+            _written(first, self.sink, batch_id, self.arrival)
         finally:
             first.unpersist()
 
 
-def velocity(
-    stream: DataFrame,
-    key: str,
-    durations: Mapping[str, int],
-    ts: str = "timestamp",
-    row_id: str = "transaction_id",
-    amount: str = "transaction_amount",
-    lateness: str = "96 hours",
-    arrival: str = "ingested_at",
-    groups: int | None = None,
-) -> DataFrame:
-    """Per-key counts and sums over [t - d, t] for each duration, emitted once a row's
-    windows can no longer change (its event time is behind the watermark).
-
-    Keys are spread over ``groups`` hash groups (default: eight per shuffle partition);
-    each group's state holds, for all of its keys, the rows not yet emitted plus the
-    emitted rows still inside the longest window of any row that can yet arrive, so state
-    is bounded by time, not by history. Repeats of a row id count once (the earliest
-    arrival). The window arithmetic runs vectorised over a whole group per call.
-    Returns ``row_id``, ``key``, ``ts`` and ``count_<d>``/``sum_<d>`` per duration.
+class EventTimeStep:
+    """``foreachBatch`` step that computes results once late rows can no longer change them.
+
+    Rows wait in storage by event hour. When ``arrival`` has passed an event time by
+    ``lateness_seconds``, nothing older is expected: ``compute``, an ordinary batch function, then
+    gets the rows up to there and ``lookback_seconds`` back, and its rows whose ``result_time`` has
+    not been emitted yet go to the sink. Rows that arrive later than that are dropped, and repeats
+    of ``keys`` count once, as their first arrival. ``align_seconds`` keeps whole windows together.
     """
-    if groups is None:
-        groups = 8 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    longest_us = max(durations.values()) * 1_000_000
-    out_fields = [
-        T.StructField(row_id, T.StringType()),
-        T.StructField(key, T.StringType()),
-        T.StructField(ts, T.TimestampType()),
-    ]
-    for name in durations:
-        out_fields += [T.StructField(f"count_{name}", T.LongType()), T.StructField(f"sum_{name}", T.DoubleType())]
-    out_schema = T.StructType(out_fields)
-    state_schema = T.StructType(
-        [
-            T.StructField("ids", T.ArrayType(T.StringType())),
-            T.StructField("keys", T.ArrayType(T.StringType())),
-            T.StructField("ts_us", T.ArrayType(T.LongType())),
-            T.StructField("amounts", T.ArrayType(T.DoubleType())),
-            T.StructField("emitted", T.ArrayType(T.BooleanType())),
-        ]
-    )
-    # Rows without a key (end-of-input control records among them) must reach the
-    # watermark, so they are dropped inside the stateful step, not by a filter that the
-    # optimizer would push below the watermark.
-    prepared = stream.withWatermark(ts, lateness).select(
-        F.pmod(F.xxhash64(F.col(key)), F.lit(groups)).alias("g"),
-        F.col(row_id).alias("id"),
-        F.col(key).alias("k"),
-        F.unix_micros(F.col(ts)).alias("ts_us"),
-        F.col(amount).alias("amount"),
-        F.unix_micros(F.col(arrival)).alias("arrival_us"),
-        F.col(ts).alias("__ts"),
-    )
-    names = list(durations)
-    spans = [durations[n] * 1_000_000 for n in names]
-
-    def load(state: GroupState) -> dict[str, np.ndarray]:
-        if state.exists:
-            ids, keys, tss, amts, emitted = state.get
-            return {
-                "id": np.asarray(list(ids), dtype=object),
-                "k": np.asarray(list(keys), dtype=object),
-                "ts": np.asarray(list(tss), dtype="int64"),
-                "amt": np.asarray([np.nan if a is None else a for a in amts], dtype="float64"),
-                "emitted": np.asarray(list(emitted), dtype=bool),
-            }
-        return {
-            "id": np.empty(0, dtype=object), "k": np.empty(0, dtype=object),
-            "ts": np.empty(0, dtype="int64"), "amt": np.empty(0, dtype="float64"),
-            "emitted": np.empty(0, dtype=bool),
-        }
-
-    def step(g, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = load(state)
-        wm_us = state.getCurrentWatermarkMs() * MICROS_PER_MS
-        frames = [] if state.hasTimedOut else [b for b in batches if not b.empty]
-        if frames:
-            new = pd.concat(frames, ignore_index=True)
-            new = new[new["k"].notna() & (new["ts_us"] >= wm_us)]
-            new = new.sort_values("arrival_us", kind="stable").drop_duplicates("id")
-            new = new[~new["id"].isin(set(held["id"]))]
-            if not new.empty:
-                held = {
-                    "id": np.concatenate([held["id"], new["id"].to_numpy(dtype=object)]),
-                    "k": np.concatenate([held["k"], new["k"].to_numpy(dtype=object)]),
-                    "ts": np.concatenate([held["ts"], new["ts_us"].to_numpy(dtype="int64")]),
-                    "amt": np.concatenate([held["amt"], new["amount"].to_numpy(dtype="float64", na_value=np.nan)]),
-                    "emitted": np.concatenate([held["emitted"], np.zeros(len(new), dtype=bool)]),
-                }
-        due = (~held["emitted"]) & (held["ts"] < wm_us)
-        if due.any():
-            codes, _ = pd.factorize(held["k"])
-            base = int(held["ts"].min()) - longest_us
-            width = int(held["ts"].max()) - base + 1
-            # One sorted line: each key's timeline occupies its own stretch of width `width`.
-            line = codes.astype("int64") * width + (held["ts"] - base)
-            order = np.argsort(line, kind="stable")
-            line_sorted = line[order]
-            amt_sorted = held["amt"][order]
-            has_amt = ~np.isnan(amt_sorted)
-            cnum = np.concatenate([[0], np.cumsum(has_amt)])
-            t_due = line[due]
-            hi = np.searchsorted(line_sorted, t_due, side="right")
-            out = {
-                row_id: held["id"][due],
-                key: held["k"][due],
-                ts: pd.to_datetime(held["ts"][due], unit="us", utc=True),
-            }
-            for name, span in zip(names, spans):
-                lo = np.searchsorted(line_sorted, t_due - span, side="left")
-                n_amt = cnum[hi] - cnum[lo]
-                out[f"count_{name}"] = (hi - lo).astype("int64")
-                # Each window is summed on its own with exact rounding, so a large value
-                # elsewhere in the key's history never costs precision.
-                out[f"sum_{name}"] = [
-                    math.fsum(a for a in amt_sorted[a_lo:a_hi] if a == a) if n > 0 else np.nan
-                    for a_lo, a_hi, n in zip(lo, hi, n_amt)
-                ]
-            held["emitted"] = held["emitted"] | due
-            yield pd.DataFrame(out)
-        keep = (~held["emitted"]) | (held["ts"] >= wm_us - longest_us)
-        held = {c: v[keep] for c, v in held.items()}
-        if len(held["id"]) == 0:
-            if state.exists:
-                state.remove()
-            return
-        state.update(
-            (
-                held["id"].tolist(),
-                held["k"].tolist(),
-                held["ts"].tolist(),
-                [None if a != a else float(a) for a in held["amt"]],
-                held["emitted"].tolist(),
-            )
+
+    def __init__(
+        self, root: str, schema: T.StructType, keys: Sequence[str], time: str, arrival: str, lateness_seconds: int,
+        compute: Callable[[DataFrame], DataFrame], result_time: str, lookback_seconds: int = 0, align_seconds: int = 1,
+    ):
+        self.rows, self.sink, self.progress = (f"{root.rstrip('/')}/{name}" for name in ("rows", "sink", "progress"))
+        self.schema, self.keys, self.time, self.arrival = schema, list(keys), time, arrival
+        self.compute, self.result_time = compute, result_time
+        self.lateness, self.lookback, self.align = (s * MICROS_PER_SECOND for s in (lateness_seconds, lookback_seconds, align_seconds))
+
+    def _reached(self, spark: SparkSession, before: int | None = None) -> tuple[int | None, int | None]:
+        """Up to which event time results were emitted, and the latest arrival, in microseconds."""
+        reached = _stored(spark, self.progress, _with_longs(T.StructType(), "emitted", "latest"))
+        if reached is None:
+            return None, None
+        if before is not None:
+            reached = reached.where(F.col("batch") < before)
+        last = reached.orderBy(F.col("batch").desc()).first()
+        return (last.emitted, last.latest) if last else (None, None)
+
+    def _since(self, micros: int | None, column: str) -> Column:
+        return F.lit(True) if micros is None else F.unix_micros(column) >= micros
+
+    def _held(self, spark: SparkSession, since: int | None) -> DataFrame:
+        rows = _stored(spark, self.rows, self.schema)
+        if rows is None:
+            return spark.createDataFrame([], _with_longs(self.schema, "batch"))
+        hours = F.lit(True) if since is None else F.col("hour") >= since // MICROS_PER_HOUR
+        return rows.where(hours & self._since(since, self.time)).drop("hour")
+
+    def _results(self, held: DataFrame, since: int | None) -> DataFrame:
+        return self.compute(held.drop("batch")).where(self._since(since, self.result_time))
+
+    def _back(self, since: int | None) -> int | None:
+        return None if since is None else since - self.lookback
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        emitted, latest = self._reached(spark, batch_id)
+        earlier = self._held(spark, emitted).where(F.col("batch") < batch_id)
+        fresh = first_delivery(batch, self.keys, [self.arrival]).where(self._since(emitted, self.time))
+        _written(fresh.join(earlier.select(*self.keys), self.keys, "left_anti"), self.rows, batch_id, self.time)
+        arrived = batch.agg(F.max(F.unix_micros(self.arrival))).first()[0]
+        latest = max((t for t in (latest, arrived) if t is not None), default=None)
+        if latest is not None:
+            ready = (latest - self.lateness) // self.align * self.align
+            ready = ready if emitted is None else max(ready, emitted)
+            due = self._held(spark, self._back(emitted)).where((F.col("batch") <= batch_id) & (F.unix_micros(self.time) < ready))
+            self._results(due, emitted).write.mode("overwrite").parquet(f"{self.sink}/batch={batch_id}")
+            emitted = ready
+        spark.createDataFrame([(emitted, latest)], "emitted long, latest long").write.mode("overwrite").parquet(
+            f"{self.progress}/batch={batch_id}/hour=0"
         )
-        pending = held["ts"][~held["emitted"]]
-        if len(pending):
-            next_ms = int(pending.min() // MICROS_PER_MS) + 1
-        else:
-            next_ms = int((held["ts"].max() + longest_us) // MICROS_PER_MS) + 1
-        state.setTimeoutTimestamp(max(next_ms, state.getCurrentWatermarkMs() + 1))
-
-    return prepared.groupBy("g").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+    def output(self, spark: SparkSession, closed: bool) -> DataFrame:
+        """The emitted results and, if the input is ``closed``, those of the rows that still wait.
+
+        Closing changes nothing that is stored: input that follows after all still counts, and the
+        results of waiting rows are then computed again.
+        """
+        emitted, _ = self._reached(spark)
+        waiting = self._results(self._held(spark, self._back(emitted)), emitted)
+        try:
+            final = spark.read.schema(waiting.schema).parquet(self.sink).select(waiting.columns)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            final = waiting.limit(0)
+        return final.unionByName(waiting) if closed else final
