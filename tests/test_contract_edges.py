@@ -61,6 +61,6 @@ def test_text_formats_keep_every_value(spark, tmp_path):
     rows = [(t, 0.1 + i, datetime.datetime(2026, 5, 1, 1, 2, 3, i + 1), t) for i, t in enumerate(texts)] + [(None, None, None, None)]
     df = spark.createDataFrame(rows, "a string, b double, t timestamp, z string")
     want = sorted(map(str, df.collect()))
-    for write, read in ((files.write_csv, files.read_csv), (files.write_json, files.read_json)):
+    for write, read in ((files.write_csv, files.read_csv), (files.write_json, files.read_json), (files.write_xml, files.read_xml)):
         path = write(df, str(tmp_path / write.__name__))
-        assert sorted(map(str, read(spark, path, df.schema, "FAILFAST").collect())) == want
+        assert sorted(map(str, read(spark, path, df.schema, mode="FAILFAST").collect())) == want

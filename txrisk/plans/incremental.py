@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from txrisk.functions.time import utc_hour
+from txrisk.functions.time import utc_date, utc_hour
 from txrisk.operators.profile import entity_summary
 from txrisk.operators.upsert import apply_changes
 from txrisk.plans.common import payments_once
@@ -72,9 +72,12 @@ FROM p GROUP BY user_id
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None only if nothing was ever written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -285,24 +288,23 @@ def gradient_step(batch: DataFrame, w: tuple[float, float, float], rate: float =
 def incremental_model_update(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """A class-weighted logistic model updated with one gradient step per UTC event day.
 
-    The coefficients after each day are stored under that day; a rerun resumes from the
-    last stored day and recomputes nothing before it.
+    The coefficients after each day are stored under that day. A later call with the same
+    ``state_dir`` resumes from the last stored day, reads the payments as they are then and works on
+    the days after it; payments that arrive for a stored day no longer change it.
     """
     root = state_dir or run_dir(spark, "incremental_model")
-    staged = f"{root}/payments_by_date"
-    if _read_or_none(spark, staged) is None:
-        files.write_by_date(payments_once(spark, tables_dir), staged, ts_col="timestamp", date_col="event_date")
-    by_date = spark.read.parquet(staged)
-    days = sorted(r["event_date"] for r in by_date.select("event_date").distinct().collect())
     coef_path = f"{root}/coefficients"
     stored = _read_or_none(spark, coef_path)
-    done = {} if stored is None else {r["day"]: r for r in stored.collect()}
-    w = (0.0, 0.0, 0.0)
-    for day in days:
-        if day in done:
-            r = done[day]
-            w = (r["w0"], r["w1"], r["w2"])
-            continue
+    # One row per day.
+    last = None if stored is None else stored.orderBy(F.col("day").desc()).first()
+    w = (last.w0, last.w1, last.w2) if last else (0.0, 0.0, 0.0)
+    new = payments_once(spark, tables_dir)
+    if last:
+        new = new.where(utc_date("timestamp") > F.lit(last.day))
+    staged = f"{run_dir(spark, 'incremental_days')}/payments_by_date"
+    files.write_by_date(new, staged, ts_col="timestamp", date_col="event_date")
+    by_date = spark.read.schema(T.StructType([*new.schema.fields, T.StructField("event_date", T.DateType())])).parquet(staged)
+    for day in sorted(r["event_date"] for r in by_date.select("event_date").distinct().collect()):
         n, w = gradient_step(by_date.where(F.col("event_date") == F.lit(day)), w)
         if any(math.isnan(v) for v in w):
             raise ArithmeticError(f"coefficients diverged on {day}")
@@ -310,4 +312,3 @@ def incremental_model_update(spark: SparkSession, tables_dir: str, state_dir: st
             "overwrite"
         ).parquet(f"{coef_path}/batch={day.isoformat()}")
     return spark.read.parquet(coef_path).select("day", "n", "w0", "w1", "w2")
-

@@ -58,6 +58,7 @@ WHERE CAST(timezone('UTC', "timestamp") AS DATE) BETWEEN DATE '2026-05-10' AND D
 
 AVRO_ROUND_TRIP_CHANGES_SQL = "SELECT * FROM account_updates"
 STORED_PAYMENTS_SQL = "SELECT * FROM payments"
+XML_ROUND_TRIP_MERCHANTS_SQL = "SELECT * FROM merchants"
 
 INGEST_COLUMNS = [*landing.FIELDS, "event_date", "source_file"]
 
@@ -121,3 +122,10 @@ def json_round_trip_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'json')}/payments"
     files.write_json(tables.payments(spark, tables_dir), path)
     return files.read_json(spark, path, tables.PAYMENTS, mode="FAILFAST")
+
+
+def xml_round_trip_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merchant dimension written as XML and read back with the declared schema."""
+    merchants = tables.merchants(spark, tables_dir)
+    path = files.write_xml(merchants, f"{run_dir(spark, 'xml')}/merchants", "merchant")
+    return files.read_xml(spark, path, merchants.schema, "merchant", "FAILFAST")

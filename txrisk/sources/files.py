@@ -94,8 +94,19 @@ def read_json(
     )
 
 
-def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType) -> DataFrame:
-    return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(path)
+def write_xml(df: DataFrame, path: str, row_tag: str = "row", mode: str = "overwrite") -> str:
+    """One element per row; a null field is left out, an empty text is an empty element."""
+    options = {"rowTag": row_tag, "rootTag": f"{row_tag}s", "timestampFormat": MICROSECOND_TIMESTAMP}
+    df.write.mode(mode).format("xml").options(**options).save(path)
+    return path
+
+
+def read_xml(
+    spark: SparkSession, path: str, schema: T.StructType, row_tag: str = "row", mode: str = "PERMISSIVE"
+) -> DataFrame:
+    """XML elements named ``row_tag`` with a declared schema; texts keep their white space."""
+    options = {"rowTag": row_tag, "timestampFormat": MICROSECOND_TIMESTAMP, "ignoreSurroundingSpaces": False, "mode": mode}
+    return spark.read.format("xml").options(**options).schema(schema).load(path)
 
 
 def write_by_date(
