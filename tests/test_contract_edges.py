@@ -48,6 +48,7 @@ def test_json_fields_are_converted_on_their_own(spark):
         '{"pages": 3}, null': (False, None, None, None),
         "{'pages': 3}": (False, None, None, None),
         '[{"pages": 3}]': (False, None, None, None),
+        '{"pages": 3}] {"pages": 4}': (False, None, None, None),
         "": (False, None, None, None),
         '{"geo": null, "network": {"asn": 7}}': (True, None, None, 7),
         "{}": (True, None, None, None),
@@ -64,3 +65,30 @@ def test_text_formats_keep_every_value(spark, tmp_path):
     for write, read in ((files.write_csv, files.read_csv), (files.write_json, files.read_json), (files.write_xml, files.read_xml)):
         path = write(df, str(tmp_path / write.__name__))
         assert sorted(map(str, read(spark, path, df.schema, mode="FAILFAST").collect())) == want
+
+
+def test_xml_bodies_are_checked_as_a_whole(spark):
+    # Made-up bodies, several of them broken on purpose.
+    inner = "<device os='x' rooted='maybe'/><pages>3</pages><duration_ms>soon</duration_ms>"
+    bodies = {
+        f"<session>{inner}</session>": (True, "x", 3, None),
+        f"<?xml version='1.0'?>\n<!-- a --> <session>{inner}</session>\n": (True, "x", 3, None),
+        f"<session>{inner}</session> more": (False, None, None, None),
+        f"<session>{inner}</session><session>{inner}</session>": (False, None, None, None),
+        f"<session>{inner}": (False, None, None, None),
+        f"<other><session>{inner}</session></other>": (False, None, None, None),
+        "<session/>": (True, None, None, None),
+        "": (False, None, None, None),
+    }
+    rows = payloads.parse_xml(spark.createDataFrame([(b,) for b in [*bodies, None]], "body string")).collect()
+    assert {r.body: (r.parse_ok, r.os, r.pages, r.duration_ms) for r in rows} == {**bodies, None: (False, None, None, None)}
+    assert all(r.rooted is None for r in rows)
+
+
+def test_landed_lines_hold_one_json_object(spark):
+    # Made-up lines, most of them broken on purpose.
+    good = '{"transaction_id": "1", "user_id": "2", "is_fraud": 0, "transaction_amount": 1.50}'
+    lines = {good: True, f" {good}\t": True, f"{good} x": False, f"{good}, {good}": False, f"{good}] {good}": False, good.replace('"', "'"): False, good[:-1]: False, f"[{good}]": False, "7": False, "{}": True}
+    rows = landing.parse_lines(spark.createDataFrame([(x, "json") for x in lines], "line string, fmt string")).collect()
+    assert {r.line: r.shape_ok for r in rows} == lines
+    assert {(r.transaction_id, float(r.transaction_amount), r.is_fraud) for r in rows if r.user_id} == {("1", 1.5, "0")}

@@ -19,9 +19,9 @@ FIELDS = [
     "transaction_id", "timestamp", "transaction_amount", "user_id", "merchant_id", "ip_address",
     "device_id", "location_country", "is_fraud",
 ]
-TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in FIELDS] + [T.StructField("_corrupt_record", T.StringType())]
-)
+TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FIELDS])
+#: Marks the end of a JSON line while it is parsed.
+LAST = "end of line"
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
 #: A number in decimal notation; bare JSON numbers that are very large or small are handed on with an exponent.
 DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)(E-?\d+)?\z"
@@ -38,11 +38,10 @@ def parse_lines(lines: DataFrame, line: str = "line", fmt: str = "fmt") -> DataF
     clean = lines.withColumn("clean_line", strip_ws(F.col(line)))
     is_csv = F.col(fmt) == "csv"
     parts = F.split(F.col("clean_line"), ",", -1)
-    parsed_json = F.from_json(
-        F.col("clean_line"),
-        TEXT_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    # The line must be the first of exactly two elements: text after its object, or a second object,
+    # either breaks the array or changes its length.
+    both = F.concat(F.lit("["), F.col("clean_line"), F.lit(f',{{"{FIELDS[0]}":"{LAST}"}}]'))
+    parsed_json = F.from_json(both, T.ArrayType(TEXT_SCHEMA), {"allowSingleQuotes": "false"})
     with_parsed = clean.withColumns(
         {
             "__parts": F.when(is_csv, parts),
@@ -50,15 +49,15 @@ def parse_lines(lines: DataFrame, line: str = "line", fmt: str = "fmt") -> DataF
         }
     )
     json_ok = (
-        F.col("__json").isNotNull()
-        & F.col("__json._corrupt_record").isNull()
+        (F.size("__json") == 2)
+        & (F.get("__json", F.lit(1))[FIELDS[0]] == LAST)
         & F.col("clean_line").startswith("{")
     )
     csv_ok = F.size("__parts") == len(FIELDS)
     fields = {}
     for i, name in enumerate(FIELDS):
         raw = F.when(is_csv, F.when(csv_ok, F.col("__parts")[i])).otherwise(
-            F.when(json_ok, F.col(f"__json.{name}"))
+            F.when(json_ok, F.get("__json", F.lit(0))[name])
         )
         fields[name] = _blank_to_null(raw)
     return with_parsed.withColumns(
