@@ -291,3 +291,13 @@ def test_odd_rows_and_empty_tables(awkward):
     none = awkward.where(F.lit(False))
     assert exact.copy_groups(none).count() == near.near_duplicates(none).count() == suffixes.repeated_passages(none).count() == 0
     assert windows.similar_passages(none).count() == pii.find_personal_data(none).count() == lines.drop_shared_lines(none).count() == 0
+
+
+def test_parity_maps_never_differ_by_more_than_the_sets():
+    random_ = np.random.default_rng(5)
+    for size in (1, 40, 300, 5000):
+        a = random_.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 4 :], random_.integers(0, 1 << 63, size // 3, dtype=np.uint64)])
+        bits = np.unpackbits((near.parity_map(a) ^ near.parity_map(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+    assert not near.parity_map(np.zeros(0, np.uint64)).any()

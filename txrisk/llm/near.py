@@ -12,17 +12,18 @@ the sets overlap.
    confirmed on the full sets.
 4. In buckets whose classes are still in different components, pairs between components are
    compared too, so no link depends on the choice made in step 3. Heavily edited copies of one
-   text fill such buckets without being linked; most of their pairs are ruled out beforehand,
-   as the shingles that a class shares with any other bound its similarity to each of them.
+   text fill such buckets without being linked; nearly all of their pairs are ruled out inside
+   the join by parity maps, small bitmaps that never rule out a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.common import read, stored, text_or_empty
@@ -35,6 +36,10 @@ REGISTERS, BANDS, WIDTH = 96, 56, 6
 BASE, LARGEST = 1.001, 65534
 #: Estimates this far below the threshold (seven standard errors) are not confirmed.
 MARGIN = 0.3
+#: 64-bit words of a parity map.
+PARITY_WORDS = 16
+#: Classes of a bucket that one task compares with the whole bucket.
+SPLIT = 2000
 
 _RANDOM = np.random.default_rng(20240229)
 FACTORS = _RANDOM.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -52,6 +57,16 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of a set: bit ``i`` tells whether an odd number of its hashes falls on place ``i``.
+
+    A shingle that only one of two sets has changes one bit, so the maps differ in at most as
+    many bits as the sets differ in shingles.
+    """
+    places = (mix(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity of sets of known sizes, from rows of their registers.
 
@@ -70,12 +85,14 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
 
 def sketches(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``set_id`` (equal for equal
-    sets, null for the empty set) and ``registers``."""
+    sets, null for the empty set), ``registers`` and ``parity`` (see :func:`parity_map`)."""
+    words = [f"p{i}" for i in range(PARITY_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_steps(batches):
             sets = shingle_sets(part.column("text"))
             ids = [int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) if len(s) else None for s in sets]
+            maps = np.stack([parity_map(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
@@ -83,12 +100,16 @@ def sketches(docs: DataFrame) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                    pa.StructArray.from_arrays([pa.array(word) for word in maps.T], words),
                 ],
-                names=["doc_id", "text_hash", "n_shingles", "set_id", "registers"],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "registers", "parity"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, registers binary")
+    parity = ", ".join(f"{word}: long" for word in words)
+    return rows.mapInArrow(
+        run, f"doc_id long, text_hash long, n_shingles long, set_id long, registers binary, parity struct<{parity}>"
+    )
 
 
 def buckets(classes: DataFrame) -> DataFrame:
@@ -158,49 +179,36 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``own``, the number of its shingles that no other set has, where there are any."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for set_id, shingles in zip(batch.column("set_id"), batch.column("shingles")):
-                hashes = np.frombuffer(shingles.as_buffer(), np.int64)
-                ids = np.full(len(hashes), set_id.as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], names=["set_id", "shingle"])
-
-    rows = sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingle long")
-    single = rows.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets")).where("sets = 1")
-    return single.groupBy("set_id").agg(F.count("*").alias("own"))
-
-
-def open_pairs(placed: DataFrame, groups: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def open_pairs(placed: DataFrame, groups: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (``a``, ``b``) that share a bucket, are in different components and may reach the threshold.
 
-    Two sets have at most as many shingles in common as either shares with any other open set,
-    which bounds their similarity from above. A pair comes from the first bucket it shares.
+    Sets differ by at least as many shingles as their parity maps differ by bits, which bounds
+    their similarity from above. A pair comes from the first bucket it shares. Large buckets are
+    dealt to several tasks: one side is split, the other copied.
     """
     percent = round(threshold * 100)
     named = placed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "bucket", "set_id", F.coalesce("component", "set_id").alias("component")
     )
-    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    named = stored(named.join(mixed.select("bucket"), "bucket"), "open-buckets")
-    members = named.groupBy("set_id").agg(F.sort_array(F.collect_list("bucket")).alias("places"))
-    own = own_shingles(sets.join(members, "set_id", "left_semi"))
-    members = (
-        members.join(classes.select("set_id", "n_shingles"), "set_id")
-        .join(own, "set_id", "left")
-        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-        .where(F.col("common") * 100 >= F.col("n_shingles") * percent)
+    mixed = (
+        named.groupBy("bucket")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / SPLIT).alias("parts"))
+        .where("low <> high")
     )
-    named = stored(named.join(members.drop("own"), "set_id"), "open-classes")
-    a, b = named.alias("a"), named.alias("b")
-    common = F.least("a.common", "b.common")
+    named = stored(named.join(mixed.select("bucket", "parts"), "bucket"), "open-buckets")
+    members = named.groupBy("set_id").agg(F.sort_array(F.collect_list("bucket")).alias("places"))
+    members = members.join(classes.select("set_id", "n_shingles", "parity"), "set_id")
+    named = stored(named.join(members, "set_id"), "open-classes")
+    a = named.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).alias("a")
+    b = named.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("b")
+    bits = (F.bit_count(F.col(f"a.parity.p{i}").bitwiseXOR(F.col(f"b.parity.p{i}"))) for i in range(PARITY_WORDS))
+    different = F.greatest(reduce(Column.__add__, bits), F.abs(F.col("a.n_shingles") - F.col("b.n_shingles")))
     return a.join(
         b,
         (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.part") == F.col("b.part"))
         & (F.col("a.component") < F.col("b.component"))
-        & (common * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - common) * percent)
+        & (different * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent))
         & (F.array_intersect("a.places", "b.places")[0] == F.col("a.bucket")),
     ).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
 
@@ -217,8 +225,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     classes = stored(
         rows.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("one"), F.first("registers").alias("registers"))
-        .select("set_id", "one.*", "registers"),
+        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("one"), F.first("registers").alias("registers"), F.first("parity").alias("parity"))
+        .select("set_id", "one.*", "registers", "parity"),
         "set-classes",
     )
     placed = buckets(classes)
@@ -234,7 +242,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     links = stored(confirmed(likely(first, classes, threshold), sets, threshold), "links")
 
     groups = components(links)
-    pairs = open_pairs(placed, groups, classes, sets, threshold)
+    pairs = open_pairs(placed, groups, classes, threshold)
     more = confirmed(likely(pairs, classes, threshold), sets, threshold)
     groups = components(groups.toDF("a", "b").unionByName(more))
 
