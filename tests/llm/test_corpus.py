@@ -301,3 +301,36 @@ def test_parity_maps_never_differ_by_more_than_the_sets():
         bits = np.unpackbits((near.parity_map(a) ^ near.parity_map(b)).view(np.uint8)).sum()
         assert bits <= len(np.setxor1d(a, b))
     assert not near.parity_map(np.zeros(0, np.uint64)).any()
+
+
+def test_long_repetitive_texts_are_encoded_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.Encoder(json.load(file))
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    letters = random.Random(3)
+    texts = ["ha" * 20_000, "a" * 30_001, "aab" * 9_999, "".join(letters.choices("acgt", k=30_000)), "".join(letters.choices("etaoinsh", k=5_000))]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.encode(["a" * 1_000_000])[0])
+
+
+def test_long_runs_and_many_shared_lines_take_linear_time(spark):
+    # The address and the lines are made up for the test.
+    run = "x" * 1_000_000
+    docs = spark.createDataFrame([(1, f"{run} a@b.example {'7' * 100_000}.1"), (2, f"{run}@b.example")], "doc_id long, text string")
+    found = {r.doc_id: (r.email[0].start, r.email[0].stop) for r in pii.find_personal_data(docs).collect()}
+    assert found == {1: (1_000_001, 1_000_012), 2: (0, 1_000_010)}
+    shared = "\n".join(f"line {i}" for i in range(100_000))
+    docs = spark.createDataFrame([(i, f"own {i}\n{shared}\nlast") for i in range(3)], "doc_id long, text string")
+    cleaned = lines.drop_shared_lines(docs.unionByName(docs.limit(0)), min_docs=3)
+    assert {(r.doc_id, r.text, r.n_dropped) for r in cleaned.collect()} == {(i, f"own {i}", 100_001) for i in range(3)}
+
+
+def test_dropping_copies_keeps_columns_named_like_the_results(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 0.5), (2, "a", "y", 1.5), (3, "b", None, 2.5)], "doc_id long, text string, keep_id string, group_size double")
+    kept = exact.drop_copies(docs)
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect())) == [(2, "a", "y", 1.5), (3, "b", None, 2.5)]

@@ -74,6 +74,11 @@ class Encoder:
         self.merged = np.array([vocab[a + b] for a, b in merges])
         self.pair_ranks = np.argsort(pairs)
         self.pairs = pairs[self.pair_ranks]
+        # A merge can be applied at all its places at once if only later merges use its result.
+        used = np.full(len(self.strings), NEVER)
+        for side in (pairs >> 32, pairs & 0xFFFFFFFF):
+            np.minimum.at(used, side, np.arange(len(pairs)))
+        self.at_once = used[self.merged] > np.arange(len(pairs))
         self.known: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -85,8 +90,8 @@ class Encoder:
     def _merge(self, ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merges many fragments side by side; ``last`` marks each fragment's last symbol.
 
-        Every round applies to each unfinished fragment its earliest-learned merge, leftmost
-        first. Returns the final ids and, for each, the position of its first symbol.
+        Every round applies to each unfinished fragment its earliest-learned merge, from the
+        left and at all places that don't overlap. Returns the final ids and, for each, the position of its first symbol.
         """
         place = np.arange(len(ids))
         ranks = np.full(len(ids), NEVER)
@@ -105,8 +110,12 @@ class Encoder:
             if not len(ids):
                 break
             hits = np.flatnonzero(ranks == best)
+            # Neighbouring places overlap, so every second of them counts.
+            runs = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
+            number = np.arange(len(hits)) - np.repeat(runs, np.diff(np.append(runs, len(hits))))
+            hits = hits[number % 2 == 0]
             fragment = np.cumsum(last)[hits] - last[hits]
-            hits = hits[np.diff(fragment, prepend=-1) > 0]
+            hits = hits[(np.diff(fragment, prepend=-1) > 0) | self.at_once[ranks[hits]]]
             ids[hits] = self.merged[ranks[hits]]
             last[hits] = last[hits + 1]
             keep = np.ones(len(ids), bool)

@@ -70,13 +70,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Rows repeated with their id are kept once. A document without an id stays only if no
     document with an id has its text.
     """
-    grouped = copy_groups(docs)
+    own = {c: f"_own_{c}" for c in docs.columns if c in ("keep_id", "group_size")}
+    grouped = copy_groups(docs.withColumnsRenamed(own))
     single = grouped.where((F.col("group_size") == 1) | F.col("doc_id").eqNullSafe(F.col("keep_id")))
     repeated = single.where("group_size > 1").dropDuplicates(["doc_id"])
     # Without an id nothing tells copies apart but their text.
     named = repeated.where("doc_id is not null")
     unnamed = single.where("group_size > 1 and doc_id is null").dropDuplicates(["text"])
-    return single.where("group_size = 1").unionByName(named).unionByName(unnamed).select(docs.columns)
+    return single.where("group_size = 1").unionByName(named).unionByName(unnamed).select(
+        *(F.col(own.get(c, c)).alias(c) for c in docs.columns)
+    )
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -180,9 +180,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     text, which is one empty line. Every row counts as a document, repeated rows too; other
     columns pass through.
     """
-    shared = shared_lines(docs, min_docs, min_chars).groupBy("text_key").agg(F.collect_set("line").alias("_drop"))
+    shared = shared_lines(docs, min_docs, min_chars).groupBy("text_key").agg(F.sort_array(F.collect_list("line")).alias("_drop"))
     lines = F.split(text_or_empty(), "\n", -1)
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_drop", i))
+    # One mark per line up to the last dropped one, so that both lists are walked once, side by side.
+    gap = lambda place, before: F.when(place.isNotNull(), F.concat(F.repeat(F.lit("0"), place - before - 1), F.lit("1")))
+    marks = F.split(F.array_join(F.zip_with("_drop", F.concat(F.array(F.lit(-1)), "_drop"), gap), ""), "")
+    kept = F.zip_with(lines, marks, lambda line, mark: F.when(mark.eqNullSafe("1"), None).otherwise(line))
     return (
         docs.withColumn("_key", text_key())
         .join(shared.withColumnRenamed("text_key", "_key"), "_key", "left")
