@@ -334,3 +334,29 @@ def test_dropping_copies_keeps_columns_named_like_the_results(spark):
     kept = exact.drop_copies(docs)
     assert kept.schema == docs.schema
     assert sorted(map(tuple, kept.collect())) == [(2, "a", "y", 1.5), (3, "b", None, 2.5)]
+
+
+STORY = "This is the story of a man who was in the house when it was on fire, and what he did about it."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<html><head><title>Not this</title><meta x=1><body><p>{s}", "{s}"),
+        ("<p>{s}</p> a < b and c", "{s}\na < b and c"),
+        ("<p title=it's>{s}</p>", "{s}"),
+        ("<svg width=3><p>{s}</p><iframe src=x><p>{s}", "{s}\n{s}"),
+        ("<p>{s}</p><select><option>One<option>Two<p>{s}</p>", "{s}\n{s}"),
+        ("<article><p>{s}</p><p><a href=x>The whole report</a></p><p>{s}</p></article>", "{s}\nThe whole report\n{s}"),
+        ("<article><p>{s}</p><ul><li><a href=x>More</a><li><a href=y>Even more</a></ul></article>", "{s}"),
+        ("<nav><a href=x>Home</a></nav><div><h1>Title</h1><p>Short.</p><p>{s}</p></div>", "Title\nShort.\n{s}"),
+    ],
+)
+def test_page_text_of_untidy_pages(page, text):
+    assert html.main_text(page.format(s=STORY)) == text.format(s=STORY)
+
+
+def test_page_text_does_not_depend_on_article_tags(spark, sf001):
+    pages = [r.html or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    same = [html.main_text(p) == html.main_text(re.sub(r"(</?)(article|main)\b", r"\1div", p)) for p in pages]
+    assert sum(same) >= 0.9 * len(same)

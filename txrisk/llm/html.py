@@ -39,12 +39,19 @@ STOP_WORDS = frozenset(
     # Spanish
     "al con como del el ella entre era esta este fue ha hay las lo los muy más no para pero por se sin sobre su sus una y ya".split()
 )
-#: Elements whose content is never text.
+#: The attributes of a tag; a quote only encloses a value right after an equals sign.
+ATTRIBUTES = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+"
+#: Elements whose content is never text. Scripts and styles without an end go on to the end of the
+#: page; of the others only the text up to the next tag goes.
 SILENT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|head|select|textarea|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(noscript|template|svg|iframe|object|title|select|textarea|math)\b{ATTRIBUTES}>(?:.*?</\2\s*>|[^<]*)"
+    rf"|<option\b{ATTRIBUTES}>[^<]*|<![^>]*>|<\?[^>]*>",
     re.S | re.I,
 )
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>")
+TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})>")
+UNFINISHED_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
+WORD = re.compile(r"[^\W\d_]+")
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements around page furniture, and words in class names, ids and roles that mark it.
 FURNITURE = frozenset("nav footer aside button dialog menu".split())
@@ -62,8 +69,9 @@ ENCLOSING = frozenset(
 )
 BLOCK = ENCLOSING | frozenset("address caption center dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li option p pre summary title".split())
 
-#: Thresholds of the first pass: link density, characters, and stop-word density.
-MOST_LINKS, SHORT, FEW_STOP_WORDS, MANY_STOP_WORDS = 0.33, 70, 0.15, 0.30
+#: Thresholds of the first pass: link density, characters, and stop-word density. Long blocks
+#: need fewer stop words.
+MOST_LINKS, ALL_LINKS, SHORT, LONG, FEW_STOP_WORDS, MANY_STOP_WORDS = 0.33, 0.9, 70, 200, 0.15, 0.30
 
 
 class Block(NamedTuple):
@@ -118,29 +126,30 @@ def blocks_of(page: str) -> Iterator[Block]:
                     hints += marked
                 furniture = furniture or name in FURNITURE or (name == "header" and not article)
                 stack.append((name, furniture, hints, article or name in ARTICLE))
-    text.append(page[at:].partition("<")[0] if TAG.search(page) else page[at:])
+    text.append(UNFINISHED_TAG.sub("", page[at:]))
     yield from block()
 
 
-def first_pass(block: Block, hints: int = 0) -> bool | None:
+def link_share(block: Block) -> float:
+    return block.linked / len(block.text)
+
+
+def first_pass(block: Block, in_list: bool = False) -> bool | None:
     """True for main text, False for the rest of the page, None if the block alone can't tell.
 
-    Blocks with more than ``hints`` hints at page furniture are not main text.
+    ``in_list`` says that a block next to it consists of links. Inside an article only lists of
+    links are ruled out at once: a single link can be a paragraph of its own there.
     """
-    if block.furniture or block.hints > hints:
-        return False
-    density = block.linked / len(block.text)
-    if block.article:
-        return density < 0.9
-    if density > MOST_LINKS:
-        return False
-    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
+    if link_share(block) > MOST_LINKS:
+        return None if block.article and not in_list else False
+    words = WORD.findall(block.text.lower())
+    stops = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if len(block.text) < SHORT:
         return None
-    if stops >= MANY_STOP_WORDS:
+    if stops >= (FEW_STOP_WORDS if len(block.text) >= LONG else MANY_STOP_WORDS):
         return True
-    return None if stops >= FEW_STOP_WORDS else False
+    # Without links it may as well be a table, code or a language that the list doesn't cover.
+    return None if stops >= FEW_STOP_WORDS or block.article or not block.linked else False
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -160,17 +169,33 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
     return found
 
 
+def has_article(blocks: list[Block], labels: list[bool | None]) -> bool:
+    return any(b.article and label is not False for b, label in zip(blocks, labels))
+
+
+def judged(blocks: list[Block]) -> list[bool | None]:
+    """The labels of the first pass. Where a page marks its article, open blocks outside are not part of it."""
+    lists = [False, *(link_share(b) > ALL_LINKS for b in blocks), False]
+    labels = [first_pass(b, lists[i + 1] and (lists[i] or lists[i + 2])) for i, b in enumerate(blocks)]
+    marked = has_article(blocks, labels)
+    return [False if marked and label is None and not b.article else label for b, label in zip(blocks, labels)]
+
+
 def main_text(page: str) -> str:
-    """The main text of one page: its blocks joined by line ends; empty if there is none."""
-    blocks = list(blocks_of(page))
-    labels = [first_pass(b) for b in blocks]
-    for hints in sorted({b.hints for b in blocks if b.hints}):
-        if True in labels:
+    """The main text of one page: its blocks joined by line ends; empty if there is none.
+
+    Page furniture is left out before the passes, so it has no say in what stands beside it.
+    """
+    found = [b for b in blocks_of(page) if not b.furniture]
+    blocks = [b for b in found if not b.hints]
+    labels = judged(blocks)
+    for hints in sorted({b.hints for b in found if b.hints}):
+        if True in labels or has_article(blocks, labels):
             break
-        inside = [first_pass(b, hints) for b in blocks]
-        labels = inside if True in inside else labels
-    keep = second_pass(labels)
-    return "\n".join(b.text for b, kept in zip(blocks, keep) if kept)
+        inside = [b for b in found if b.hints <= hints]
+        if True in judged(inside):
+            blocks, labels = inside, judged(inside)
+    return "\n".join(b.text for b, kept in zip(blocks, second_pass(labels)) if kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
