@@ -360,3 +360,10 @@ def test_page_text_does_not_depend_on_article_tags(spark, sf001):
     pages = [r.html or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
     same = [html.main_text(p) == html.main_text(re.sub(r"(</?)(article|main)\b", r"\1div", p)) for p in pages]
     assert sum(same) >= 0.9 * len(same)
+
+
+def test_large_ids_stay_exact_beside_documents_without_an_id(spark):
+    large = (1 << 53) + 1
+    docs = spark.createDataFrame([(None, STORY), (large, STORY)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(large, STORY)], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.find_items(docs, items).collect()} == {(None, large, 0), (large, large, 0)}

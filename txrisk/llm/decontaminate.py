@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import ahocorasick
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,8 +138,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06,
                         for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
                         for item, distance in searcher.search(text or "").items()
                     ]
-                    frame = pd.DataFrame(rows, columns=["doc_id", "item_id", "distance"])
-                    yield pa.RecordBatch.from_pandas(frame, pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int32())]), preserve_index=False)
+                    columns = zip(*rows) if rows else ((), (), ())
+                    types = (pa.int64(), pa.int64(), pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "distance"]
+                    )
 
         return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, distance int")
 
