@@ -6,6 +6,8 @@ import hashlib
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -23,6 +25,8 @@ from txrisk.plans.common import payments_once
 from txrisk.sources import tables
 from txrisk.sources.workspace import run_dir, shared_root
 
+#: What the classifier is trained on, and the id that splits the rows.
+MODEL_COLUMNS = ["transaction_id", "timestamp", "transaction_amount", "location_country", "device_type", "is_fraud"]
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
 GRID = {"max_depth": [3, 5], "step_size": [0.05, 0.1], "num_trees": [20, 50]}
@@ -36,7 +40,7 @@ RANDOM_SPACE = {
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deliveries with an amount, labelled train or test about 80/20 by a salted
     hash of the transaction id (seed 42)."""
-    p = payments_once(spark, tables_dir).where(F.col("transaction_amount").isNotNull())
+    p = payments_once(spark, tables_dir).select(*MODEL_COLUMNS).where(F.col("transaction_amount").isNotNull())
     return p.withColumn(
         "is_train", hash_unit("transaction_id", SPLIT_SEED) < F.lit(TRAIN_SHARE)
     )
@@ -157,13 +161,24 @@ def _search_result(spark: SparkSession, scores: list[tuple[TreeParams, float]],
 
 
 def _evaluate_points(folds: list[model.PreparedFold], points: list[TreeParams], parallelism: int):
-    jobs = [(p, f) for p in points for f in folds]
+    """Mean held-out AUPRC per point; the scores of all points and folds are ranked together."""
+    # Points that differ in their number of trees alone share one fit.
+    alike: dict[TreeParams, list[int]] = {}
+    for i, p in enumerate(points):
+        alike.setdefault(replace(p, num_trees=0), []).append(i)
+    jobs = [(p, members, k) for p, members in alike.items() for k in range(len(folds))]
+
+    def scored(job) -> list[DataFrame]:
+        p, members, k = job
+        found = folds[k].scored_by_size(p, [points[i].num_trees for i in members])
+        return [rows.withColumns({"point": F.lit(i), "fold": F.lit(k)}) for i, rows in zip(members, found)]
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        values = list(pool.map(lambda job: job[1].auprc(job[0]), jobs))
-    per_point: dict[TreeParams, list[float]] = {}
-    for (p, _), v in zip(jobs, values):
-        per_point.setdefault(p, []).append(v)
-    return [(p, sum(v) / len(v)) for p, v in per_point.items()]
+        named = [rows for found in pool.map(scored, jobs) for rows in found]
+    by = ["point", "fold"]
+    curves = metrics.threshold_curve(reduce(DataFrame.unionByName, named), by, "is_fraud", "fraud_probability")
+    found = {(r["point"], r["fold"]): r["auprc"] for r in metrics.curve_summary(curves, by).collect()}
+    return [(p, sum(found[i, k] for k in range(len(folds))) / len(folds)) for i, p in enumerate(points)]
 
 
 def cross_validate(
