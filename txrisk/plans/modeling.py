@@ -276,8 +276,11 @@ def feature_slot_names(fitted: PipelineModel) -> list[str]:
 def select_by_importance(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Feature slots ranked by the normalised importance of a preliminary model; the
     top ``k`` are selected."""
-    train = model_input(spark, tables_dir).where("is_train")
-    fitted, _ = model.fit_fraud_pipeline(train, TreeParams())
+    train = model_input(spark, tables_dir).where("is_train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted, _ = model.fit_fraud_pipeline(train, TreeParams())
+    finally:
+        train.unpersist()
     imp = fitted.stages[-1].featureImportances.toArray().tolist()
     names = feature_slot_names(fitted)
     rows = sorted(zip(names, imp), key=lambda r: (-r[1], r[0]))
