@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txrisk.operators.model import PreparedFold, TreeParams
+from txrisk.plans import features
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,9 @@ def test_smaller_models_are_the_first_trees_of_a_larger_one(payments):
         values = [sorted(r.fraud_probability for r in rows.collect()) for rows in (found, alone)]
         assert values[0] == pytest.approx(values[1], abs=1e-12)
     fold.release()
+
+
+def test_user_history_is_joined_back_twice(spark, sf0001):
+    p = spark.read.parquet(f"{sf0001}/payments.parquet")
+    plan = features.feature_table(p, spark.read.parquet(f"{sf0001}/merchants.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") <= 5, "velocity, rolling mean with its earlier total, merchant counts, merchants"
