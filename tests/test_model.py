@@ -8,8 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from txrisk.operators import model
 from txrisk.operators.model import PreparedFold, TreeParams
-from txrisk.plans import features
+from txrisk.plans import features, modeling
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,23 @@ def test_smaller_models_are_the_first_trees_of_a_larger_one(payments):
     fold.release()
 
 
+def test_batch_scoring_reads_its_source_once(spark, payments, tmp_path):
+    fitted, _ = model.fit_fraud_pipeline(payments, TreeParams(max_depth=2, num_trees=2))
+    fitted.write().save(f"{tmp_path}/pipeline")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    amount = F.when(F.col("transaction_id") == "1", None).when(F.col("transaction_id") == "2", float("nan")).otherwise(F.col("transaction_amount"))
+    source = payments.withColumn("transaction_amount", amount).mapInArrow(counted, payments.schema)
+    scores = {r.transaction_id: r for r in modeling.batch_score(spark, f"{tmp_path}/pipeline", source, f"{tmp_path}/scores").collect()}
+    assert len(scores) == seen.value == 3000
+    assert {i for i, r in scores.items() if r.fraud_probability is None and r.prediction is None} == {"1", "2"}
+
+
 def test_user_history_is_joined_back_twice(spark, sf0001):
     p = spark.read.parquet(f"{sf0001}/payments.parquet")
     plan = features.feature_table(p, spark.read.parquet(f"{sf0001}/merchants.parquet"))._jdf.queryExecution().optimizedPlan().toString()

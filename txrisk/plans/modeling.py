@@ -126,16 +126,11 @@ def batch_score(
     """
     fitted = PipelineModel.load(pipeline_path)
     present = F.col("transaction_amount").isNotNull() & ~F.isnan("transaction_amount")
-    scorable = source.where(present)
-    scored = model.score(fitted, scorable, threshold).select(
-        "transaction_id", "fraud_probability", "prediction"
-    )
-    unscorable = source.where(~F.coalesce(present, F.lit(False))).select(
-        "transaction_id",
-        F.lit(None).cast("double").alias("fraud_probability"),
-        F.lit(None).cast("int").alias("prediction"),
-    )
-    scored.unionByName(unscorable).write.mode("overwrite").parquet(sink)
+    # Any amount will do where the result is null; so the source is read once.
+    amount = F.when(present, F.col("transaction_amount")).otherwise(0.0)
+    scored = model.score(fitted, source.withColumns({"scorable": present, "transaction_amount": amount}), threshold)
+    results = [F.when(F.col("scorable"), F.col(c)).alias(c) for c in ("fraud_probability", "prediction")]
+    scored.select("transaction_id", *results).write.mode("overwrite").parquet(sink)
     return spark.read.parquet(sink)
 
 
