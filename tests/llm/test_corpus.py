@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -367,3 +368,12 @@ def test_large_ids_stay_exact_beside_documents_without_an_id(spark):
     docs = spark.createDataFrame([(None, STORY), (large, STORY)], "doc_id long, text string").coalesce(1)
     items = spark.createDataFrame([(large, STORY)], "item_id long, text string")
     assert {tuple(r) for r in decontaminate.find_items(docs, items).collect()} == {(None, large, 0), (large, large, 0)}
+
+
+def test_personal_data_trees_learn_from_all_proposals(spark):
+    """Made-up proposals; the confirmed ones come last by hash."""
+    rows = spark.range(30_000).select(F.struct(F.lit("x").alias("span"), F.lit("").alias("before")).alias("p"), F.col("id").alias("row"))
+    label = (F.xxhash64("p.span", "p.before", "row") > (1 << 62)).cast("double")
+    rows = VectorAssembler(inputCols=["label"], outputCol="features").transform(rows.withColumn("label", label))
+    trees, threshold = pii.fit(rows, 0.9)
+    assert threshold < 1 and trees.transform(rows).where("prediction <> label").isEmpty()

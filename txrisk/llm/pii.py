@@ -124,17 +124,20 @@ def described(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[c for c in described.columns if c.startswith("f_")], outputCol="features").transform(described)
 
 
-def fit(candidates: DataFrame, precision: float, most_rows: int) -> tuple[GBTClassificationModel, float] | None:
-    """Trees fitted on at most ``most_rows`` proposals, and the probability from which a
-    held-out fifth of them is right with ``precision``; None if only one label occurs."""
-    order = F.xxhash64("p.span", "p.before", "row")
-    sample = stored(candidates.select("features", "label", order.alias("order")).orderBy("order").limit(most_rows), "pii-sample")
-    train, test = sample.where("order % 5 <> 0"), sample.where("order % 5 = 0")
+def fit(candidates: DataFrame, precision: float) -> tuple[GBTClassificationModel, float] | None:
+    """Trees fitted on four fifths of the proposals, and the probability from which the held-out
+    fifth is right with ``precision``; None if only one label occurs.
+
+    Proposals with the same features and label are one row that weighs as many.
+    """
+    held_out = (F.xxhash64("p.span", "p.before", "row") % 5 == 0).alias("held_out")
+    rows = stored(candidates.groupBy("features", "label", held_out).agg(F.count("*").cast("double").alias("n")), "pii-proposals")
+    train, test = rows.where("not held_out"), rows.where("held_out")
     if train.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(train.coalesce(2))
-    scored = model.transform(test).select(F.round(vector_to_array("probability")[1], 2).alias("p"), "label")
-    counts = sorted(((r["p"], r["n"], r["good"]) for r in scored.groupBy("p").agg(F.count("*").alias("n"), F.sum("label").alias("good")).collect()), reverse=True)
+    model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7, weightCol="n").fit(train)
+    scored = model.transform(test).select(F.round(vector_to_array("probability")[1], 2).alias("p"), "label", "n")
+    counts = sorted(((r["p"], r["n"], r["good"]) for r in scored.groupBy("p").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("good")).collect()), reverse=True)
     threshold, total, good = 1.01, 0, 0.0
     for p, n, right in counts:
         total, good = total + n, good + right
@@ -143,17 +146,17 @@ def fit(candidates: DataFrame, precision: float, most_rows: int) -> tuple[GBTCla
     return model, max(threshold - 0.005, 0.5)
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.9, most_rows: int = 20_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """Spans of personal data: ``doc_id``, one array per certain format, and ``added``.
 
     ``docs`` has ``doc_id`` and ``text``; a null or empty text has no spans, and every row gets
     its row, repeated ones too. ``added`` holds the spans that the trees chose among proposals
-    that overlap no certain span. Spans count code points from 0, end exclusive. The trees see
-    at most ``most_rows`` proposals; all proposals are judged.
+    that overlap no certain span. Spans count code points from 0, end exclusive. The trees learn
+    from all proposals and judge them all.
     """
     rows = stored(scanned(docs), "pii-rows")
     candidates = described(rows.where(F.size("proposed") > 0))
-    fitted = fit(candidates, precision, most_rows)
+    fitted = fit(candidates, precision)
     if fitted is None:
         return rows.select("doc_id", *FORMATS, F.expr(f"cast(array() as {SPANS})").alias("added"))
     model, threshold = fitted
