@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ def test_equal_training_rows_are_merged(payments):
     fold.release()
 
 
+def test_held_out_rows_that_no_tree_tells_apart_are_scored_once(payments):
+    fold = PreparedFold(payments, payments)
+
+    def scores():
+        found = fold.scored(TreeParams(max_depth=3, num_trees=3)).collect()
+        total = Counter()
+        for r in found:
+            total[r.is_fraud, round(r.fraud_probability, 12)] += r.n
+        return len(found), total
+
+    n, merged = scores()
+    assert n <= (31 + 30) * 2 * 2 * 2, "ranges of amounts and their middles, days, countries and labels"
+    fold.to_score = fold.held_out.withColumn("n", F.lit(1))
+    assert scores() == (3000, merged)
+    fold.release()
+
+
 def test_smaller_models_are_the_first_trees_of_a_larger_one(payments):
     fold = PreparedFold(payments, payments)
     small, large = fold.scored_by_size(TreeParams(max_depth=2), [2, 4])

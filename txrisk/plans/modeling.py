@@ -171,7 +171,8 @@ def _evaluate_points(folds: list[model.PreparedFold], points: list[TreeParams],
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         named = [rows for found in pool.map(scored, jobs) for rows in found]
     by = ["point", "fold"]
-    curves = metrics.threshold_curve(reduce(DataFrame.unionByName, named), by, "is_fraud", "fraud_probability")
+    ranked = metrics.score_points(reduce(DataFrame.unionByName, named), by, "is_fraud", "fraud_probability", count="n")
+    curves = metrics.curve_from_points(ranked, by)
     found = {(r["point"], r["fold"]): r["auprc"] for r in metrics.curve_summary(curves, by).collect()}
     return [(p, sum(found[i, k] for k in range(len(folds))) / len(folds)) for i, p in enumerate(points)]
 
