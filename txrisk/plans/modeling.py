@@ -162,6 +162,8 @@ def _evaluate_points(folds: list[model.PreparedFold], points: list[TreeParams],
     for i, p in enumerate(points):
         alike.setdefault(replace(p, num_trees=0), []).append(i)
     jobs = [(p, members, k) for p, members in alike.items() for k in range(len(folds))]
+    # Trees grow one level after the other; the longest fits start first.
+    jobs.sort(key=lambda job: -job[0].max_depth * max(points[i].num_trees for i in job[1]))
 
     def scored(job) -> list[DataFrame]:
         p, members, k = job
@@ -191,17 +193,18 @@ def cross_validate(
     with_folds = stratified_folds(train, "is_fraud", "transaction_id", folds, seed).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    prepared: list[model.PreparedFold] = []
+    prepared: dict[int, model.PreparedFold] = {}
+
+    def prepare(k: int) -> None:
+        prepared[k] = model.PreparedFold(with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k))
+
     try:
-        for k in range(folds):
-            prepared.append(
-                model.PreparedFold(
-                    with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)
-                )
-            )
-        return _evaluate_points(prepared, points, parallelism)
+        with_folds.count()
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            list(pool.map(prepare, range(folds)))
+        return _evaluate_points([prepared[k] for k in range(folds)], points, parallelism)
     finally:
-        for f in prepared:
+        for f in prepared.values():
             f.release()
         with_folds.unpersist()
 
