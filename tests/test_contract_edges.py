@@ -92,3 +92,11 @@ def test_landed_lines_hold_one_json_object(spark):
     rows = landing.parse_lines(spark.createDataFrame([(x, "json") for x in lines], "line string, fmt string")).collect()
     assert {r.line: r.shape_ok for r in rows} == lines
     assert {(r.transaction_id, float(r.transaction_amount), r.is_fraud) for r in rows if r.user_id} == {("1", 1.5, "0")}
+
+
+def test_landed_lines_are_parsed_once(spark, sf0001):
+    valid, quarantine = landing.ingest_lines(spark.read.parquet(f"{sf0001}/payment_lines.parquet"))
+    for found in (valid, quarantine):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" not in plan and "split(" not in plan
+        assert found.count() > 0

@@ -84,3 +84,25 @@ def test_user_history_is_joined_back_twice(spark, sf0001):
     p = spark.read.parquet(f"{sf0001}/payments.parquet")
     plan = features.feature_table(p, spark.read.parquet(f"{sf0001}/merchants.parquet"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") <= 5, "velocity, rolling mean with its earlier total, merchant counts, merchants"
+
+
+def test_features_are_the_same_however_many_payments_one_task_holds(spark):
+    """Made-up payments: ties in time, missing amounts and merchants, and users of many sizes."""
+    start = datetime.datetime(2026, 5, 1, tzinfo=datetime.timezone.utc)
+    r = random.Random(5)
+    rows = [
+        (f"{i:04}", start + datetime.timedelta(minutes=20 * r.randrange(300)), r.choice([None, 0.1, 7.25, 30.0]),
+         f"u{int(r.random() ** 3 * 12)}", r.choice([None, "a", "b"]), 0)
+        for i in range(600)
+    ]
+    p = spark.createDataFrame(rows, "transaction_id string, timestamp timestamp, transaction_amount double, user_id string, merchant_id string, is_fraud int")
+    merchants = spark.createDataFrame([("a", " Food", "high")], "merchant_id string, category string, risk_tier string")
+    whole = features.feature_table(p, merchants)
+    assert "Join LeftOuter" in (plan := whole._jdf.queryExecution().optimizedPlan().toString())
+    assert plan.count("Join ") == 1, "only merchants are joined; all history comes from one pass along each user"
+    expected = sorted(whole.collect())
+    for most in (40, 0):
+        found = sorted(features.feature_table(p, merchants, whole_user_rows=most).collect())
+        assert len(found) == len(expected) == 600
+        for a, b in zip(found, expected):
+            assert a.asDict() == pytest.approx(b.asDict())

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from txrisk.functions.text import strip_ws
 from txrisk.functions.time import utc_date
+from txrisk.sources.workspace import stored
 
 FIELDS = [
     "transaction_id", "timestamp", "transaction_amount", "user_id", "merchant_id", "ip_address",
@@ -105,8 +106,8 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Both come from one ranked table: valid lines are ranked within their transaction id,
     each failed line is keyed on its own line id (so failures never gather in one task).
-    Filtering only after the ranking keeps the optimizer from copying the parse into
-    every filter condition, so each line is parsed once.
+    It is stored before it is filtered; otherwise the optimizer copies the parse into every
+    filter condition of the quarantine, and each line is parsed many times.
     """
     checked = validate(parse_lines(lines))
     ok = F.col("reason").isNull()
@@ -115,6 +116,7 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     w = Window.partitionBy("__rank_key").orderBy("line_id")
     ranked = checked.withColumn("__rank_key", rank_key).withColumn("__rn", F.row_number().over(w))
+    ranked = stored(ranked.select(*FIELDS, "line_id", "source_file", "line", "is_header", "reason", "__rn"), "ranked_lines")
     kept = ranked.where(~F.col("is_header"))
     valid = typed(kept.where(ok & (F.col("__rn") == 1))).select(*FIELDS, "event_date", "source_file")
     quarantine = kept.where(~ok).select("line_id", "source_file", "line", "reason")
