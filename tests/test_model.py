@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.operators import model
+from txrisk.operators import encode, model
 from txrisk.operators.model import PreparedFold, TreeParams
 from txrisk.plans import features, modeling
 
@@ -106,3 +106,25 @@ def test_features_are_the_same_however_many_payments_one_task_holds(spark):
         assert len(found) == len(expected) == 600
         for a, b in zip(found, expected):
             assert a.asDict() == pytest.approx(b.asDict())
+
+
+def test_held_out_payments_that_trees_cannot_tell_apart_are_scored_once(payments):
+    train, test = payments.where("transaction_id % 5 <> 0"), payments.where("transaction_id % 5 = 0")
+    levels = model.amount_levels(train, "is_fraud", 31)
+    fitted, _ = model.fit_fraud_pipeline(train, TreeParams(num_trees=3), levels=levels)
+    cells = model.scored_cells(fitted, test, levels).collect()
+    single = model.score(fitted, test).select("is_fraud", "fraud_probability").collect()
+    assert len(cells) < len(single) / 2
+    counted = Counter()
+    for r in cells:
+        counted[r.is_fraud, r.fraud_probability] += r.n
+    assert counted == Counter((r.is_fraud, r.fraud_probability) for r in single)
+
+
+def test_all_codes_are_learned_in_one_pass(spark):
+    codes = spark.createDataFrame([("x", None), ("x", "q"), (None, "r"), ("y", "r")], "a string, b string")
+    stages = encode.index_stages(["a", "b"])
+    assert len(stages) == 1
+    found = stages[0].fit(codes)
+    assert [list(labels) for labels in found.labelsArray] == [["x", "y"], ["r", "q"]]
+    assert [(r.a_index, r.b_index) for r in found.transform(codes).collect()] == [(0, 2), (0, 1), (2, 0), (1, 0)]
